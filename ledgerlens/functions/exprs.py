@@ -30,6 +30,11 @@ def concentration_band(gini: Column) -> Column:
     return expr.otherwise(F.lit(TOP_BAND))
 
 
+def _pattern_number(x: Column, pattern: str) -> Column:
+    # SQL format_number with a pattern: half-even rounding, no grouping for '0.00'.
+    return F.call_function("format_number", x, F.lit(pattern))
+
+
 def _missing(x: Column) -> Column:
     return x.isNull() | F.isnan(x.cast("double"))
 
@@ -37,14 +42,14 @@ def _missing(x: Column) -> Column:
 def format_money(x: Column) -> Column:
     """'$1,234' / '$-1,234': whole units, half to even, comma groups; '-' if missing."""
     return F.when(_missing(x), F.lit(MISSING)).otherwise(
-        F.concat(F.lit(CURRENCY), F.format_number(x.cast("double"), 0)))
+        F.concat(F.lit(CURRENCY), F.format_number(x, 0)))
 
 
 def format_rate_pct(x: Column, decimals: int = 2) -> Column:
     """A fraction shown as percent with fixed decimals and no separators."""
     pattern = "0." + "0" * decimals if decimals else "0"
     return F.when(_missing(x), F.lit(MISSING)).otherwise(
-        F.concat(F.format_number(x.cast("double") * 100, pattern), F.lit("%")))
+        F.concat(_pattern_number(x.cast("double") * 100, pattern), F.lit("%")))
 
 
 def format_count(x: Column) -> Column:
@@ -55,7 +60,7 @@ def format_count(x: Column) -> Column:
 def format_fixed(x: Column, decimals: int = 3) -> Column:
     """A number with fixed decimals (such as a Gini to three places)."""
     pattern = "0." + "0" * decimals if decimals else "0"
-    return F.when(_missing(x), F.lit(MISSING)).otherwise(F.format_number(x.cast("double"), pattern))
+    return F.when(_missing(x), F.lit(MISSING)).otherwise(_pattern_number(x.cast("double"), pattern))
 
 
 def text_or_dash(x: Column) -> Column:

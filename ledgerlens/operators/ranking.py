@@ -55,6 +55,8 @@ def _null_filler(dtype: T.DataType) -> Column:
         return F.lit(0).cast(T.LongType())
     if isinstance(dtype, T.BinaryType):
         return F.lit(bytearray())
+    if isinstance(dtype, T.ArrayType):
+        return F.array().cast(dtype)
     return F.lit(0).cast(dtype)
 
 

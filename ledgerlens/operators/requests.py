@@ -201,9 +201,10 @@ def selection_answers(requests: DataFrame, metrics: DataFrame, **rank_options) -
         *SELECTION, "n_requests", *ANSWER_COLUMNS)
 
 
-def answer_requests(requests: DataFrame, metrics: DataFrame, **rank_options) -> DataFrame:
+def answer_requests(requests: DataFrame, metrics: DataFrame,
+                    options: dict[str, list[str]] | None = None, **rank_options) -> DataFrame:
     """One answer row per distinct request_id."""
-    normalized = normalize_selection(requests, metrics).select("request_id", *SELECTION)
+    normalized = normalize_selection(requests, metrics, options).select("request_id", *SELECTION)
     answers = answer_selections(normalized.select(*SELECTION).distinct(), metrics,
                                 **rank_options)
     n, a = normalized.alias("n"), answers.alias("a")

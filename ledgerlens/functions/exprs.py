@@ -22,6 +22,15 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def mean(x: Column) -> Column:
+    """Mean skipping NULLs, as a double from the exact (decimal) sum.
+
+    Spark's decimal ``avg`` keeps only six decimals; dividing the exact sum by
+    the count in double precision does not.
+    """
+    return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
+
+
 def concentration_band(gini: Column) -> Column:
     """Band label of a Gini value; NULL or NaN gives '-'."""
     expr = F.when(gini.isNull() | F.isnan(gini), F.lit(MISSING))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.exprs import safe_ratio
+from ledgerlens.functions.exprs import mean, safe_ratio
 from ledgerlens.sources.schema import DIMENSIONS
 
 BALANCE_SUM = T.DecimalType(28, 2)
@@ -87,7 +87,7 @@ def overview_measures() -> list[Column]:
         F.sum("loan_amount").cast(BALANCE_SUM).alias("total_loan_amount"),
         safe_ratio(F.sum(F.col("interest_rate") * F.col("balance")), F.sum("balance"))
         .alias("weighted_avg_interest_rate"),
-        F.avg("net_flow").cast("double").alias("avg_net_flow"),
+        mean(F.col("net_flow")).alias("avg_net_flow"),
         F.sum("net_flow").cast(FLOW_SUM).alias("total_net_flow"),
     ]
 
@@ -114,7 +114,7 @@ def risk_breakdown(metrics: DataFrame, sel: Selection | None = None) -> DataFram
         F.count(F.lit(1)).alias("accounts"),
         F.sum("balance").cast(BALANCE_SUM).alias("total_balance"),
         F.sum("loan_amount").cast(BALANCE_SUM).alias("total_loan_amount"),
-        F.avg("net_flow").cast("double").alias("avg_net_flow"))
+        mean(F.col("net_flow")).alias("avg_net_flow"))
     return (agg.withColumn("sort_order", order.cast("int"))
             .withColumn("is_selected", marked)
             .orderBy("sort_order", F.asc_nulls_last("risk_tolerance")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.exprs import safe_ratio
+from ledgerlens.functions.exprs import mean, safe_ratio
 from ledgerlens.operators import concentration as conc
 from ledgerlens.operators.ranking import SortKey, tile_start, weighted_rank
 from ledgerlens.sources.landing import current_book, stage
@@ -107,9 +107,9 @@ def portfolio_by_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return (joined.groupBy("risk_tolerance").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.sum("balance").cast(BALANCE_SUM).alias("total_balance"),
-        F.avg("balance").cast("double").alias("avg_balance"),
+        mean(F.col("balance")).alias("avg_balance"),
         F.sum("loan_amount").cast(BALANCE_SUM).alias("total_loan_amount"),
-        F.avg(F.col("deposits") - F.col("withdrawals")).cast("double").alias("avg_net_flow"),
+        mean(F.col("deposits") - F.col("withdrawals")).alias("avg_net_flow"),
         weighted_rate("interest_rate", "loan_amount").alias("weighted_avg_interest_rate"))
         .orderBy(F.asc_nulls_last("risk_tolerance")))
 
@@ -151,8 +151,8 @@ def leverage_profile(metrics: DataFrame, group: str = "risk_tolerance", k: int =
     top = ranked.groupBy(group).agg(F.sum(in_top).alias("_top"))
     means = metrics.groupBy(group).agg(
         F.count(F.lit(1)).alias("accounts"),
-        F.avg("income_level").cast("double").alias("avg_income"),
-        F.avg("loan_amount").cast("double").alias("avg_loan_amount"),
+        mean(F.col("income_level")).alias("avg_income"),
+        mean(F.col("loan_amount")).alias("avg_loan_amount"),
         F.avg("loan_to_income").alias("avg_loan_to_income"))
     out = means.join(top, means[group].eqNullSafe(top[group]), "left").select(
         means[group], "accounts", "avg_income", "avg_loan_amount", "avg_loan_to_income",

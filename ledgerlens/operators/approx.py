@@ -75,7 +75,7 @@ def approx_concentration(df: DataFrame, value: str = "balance", by: Sequence[str
         F.first("group_weight").alias("accounts"),
         F.sum("sx").alias("total"),
         F.sum(mean * in_top).alias("top"),
-        F.sum(rank_weighted).alias("iw"))
+        F.sum(rank_weighted).alias("iw")).where(F.col("accounts").isNotNull())
     nd = F.col("accounts").cast("double")
     share = F.when(F.col("total") == 0, None).otherwise(F.col("top") / F.col("total"))
     gini = F.when(F.col("total") == 0, None).otherwise(

@@ -78,7 +78,7 @@ def concentration_from_runs(runs: DataFrame, value: str = "balance",
         F.sum("wv").cast(BALANCE_SUM).alias("total_balance"),
         F.sum(x * in_top).cast(BALANCE_SUM).alias("top_10_balance"),
         F.sum(rank_weighted).alias("_iw"),
-    )
+    ).where(F.col("accounts").isNotNull())  # a global aggregate of no runs: no group
     nd = F.col("accounts").cast("double")
     total = F.col("total_balance").cast("double")
     gini = F.when(total == 0, None).otherwise(

@@ -23,6 +23,7 @@ import math
 from dataclasses import dataclass
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,6 +161,9 @@ def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = N
     by = list(by)
     w = F.col(weight) if weight else F.lit(1).cast(T.LongType())
     keyed = df.withColumn("_rk", key_struct(df, [SortKey(c) for c in by] + list(keys)))
+    # The input is read three times (row count, key sample, ranking); keep it
+    # after the first pass. Lost blocks are recomputed from deterministic lineage.
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     rows = keyed.count()
     bounds = choose_buckets(keyed, "_rk", rows, rows_per_bucket, max_buckets)
     bucketed = keyed.withColumn("_bucket", bucket_expression(F.col("_rk"), bounds)

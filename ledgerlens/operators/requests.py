@@ -138,7 +138,7 @@ def selection_cells(selections: DataFrame, cells: DataFrame) -> DataFrame:
             # Only the one all-NULL selection lands here; it covers every cell.
             joined = part.withColumn("_all", F.lit(0)).join(
                 cell_keys.withColumn("_all", F.lit(0)), "_all").drop("_all")
-        parts.append(joined.select(*SELECTION, *[d for _, d in dims]))
+        parts.append(joined.select(*selections.columns, *[d for _, d in dims]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -146,21 +146,29 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def selection_ids(selections: DataFrame) -> DataFrame:
+    """Distinct canonical selections numbered 0..S-1 (a compact join key)."""
+    keys = selections.select(*SELECTION).distinct()
+    ranked = weighted_rank(keys, [SortKey(c) for c in SELECTION])
+    return ranked.select(*SELECTION, F.col("rank_before").alias("sel_id"))
+
+
 def answer_selections(selections: DataFrame, metrics: DataFrame, **rank_options) -> DataFrame:
     """Headline and concentration figures for each distinct selection.
 
     ``selections`` holds the three canonical list columns (plus any extra
     columns, carried through). A selection covering no rows gets accounts 0
-    and NULL elsewhere.
+    and NULL elsewhere. Selections are numbered first, so the heavy joins,
+    aggregations and the ranking key on one long instead of three arrays.
     """
     dims = list(LIST_DIMENSIONS.values())
-    keys = selections.select(*SELECTION).distinct()
+    ids = selection_ids(selections)
     cells = book_cells(metrics)
-    pairs = selection_cells(keys, cells)
+    pairs = selection_cells(ids, cells).select("sel_id", *dims)
 
     p, c = pairs.alias("p"), cells.alias("c")
     matched = p.join(c, _null_safe(p, c, dims))
-    overview = matched.groupBy(*[F.col(f"p.{s}").alias(s) for s in SELECTION]).agg(
+    overview = matched.groupBy(F.col("p.sel_id").alias("sel_id")).agg(
         F.sum("c.accounts").alias("accounts"),
         F.sum("c.sum_balance").cast(BALANCE_SUM).alias("total_balance"),
         F.sum("c.sum_loan").cast(BALANCE_SUM).alias("total_loan_amount"),
@@ -173,25 +181,22 @@ def answer_selections(selections: DataFrame, metrics: DataFrame, **rank_options)
             .groupBy(*dims, "balance").agg(F.count(F.lit(1)).alias("c")))
     p2, h = pairs.alias("p2"), hist.alias("h")
     merged = (p2.join(h, _null_safe(p2, h, dims))
-              .groupBy(*[F.col(f"p2.{s}").alias(s) for s in SELECTION],
-                       F.col("h.balance").alias("balance"))
+              .groupBy(F.col("p2.sel_id").alias("sel_id"), F.col("h.balance").alias("balance"))
               .agg(F.sum("h.c").alias("c"))
               .withColumn("wv", F.col("balance") * F.col("c")))
     runs = (weighted_rank(merged, [SortKey("balance")], weight="c", measures=["wv"],
-                          by=SELECTION, **rank_options)
+                          by=["sel_id"], **rank_options)
             .withColumnRenamed("rank_before", "s").withColumnRenamed("group_weight", "n"))
-    conc = concentration_from_runs(runs, "balance", SELECTION).select(
-        *SELECTION, "top_10_share", "gini")
-
-    base = selections
-    o = overview.alias("o")
-    out = base.join(o, _null_safe(base, o, SELECTION), "left").select(
-        base["*"],
-        F.coalesce(F.col("o.accounts"), F.lit(0)).cast("long").alias("accounts"),
-        *[F.col(f"o.{m}") for m in ANSWER_COLUMNS[1:6]])
-    k = conc.alias("k")
-    return out.join(k, _null_safe(out, k, SELECTION), "left").select(
-        out["*"], F.col("k.top_10_share"), F.col("k.gini"))
+    conc = concentration_from_runs(runs, "balance", ["sel_id"]).select(
+        "sel_id", "top_10_share", "gini")
+
+    answered = (ids.join(overview, "sel_id", "left").join(conc, "sel_id", "left")
+                .select(*SELECTION,
+                        F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
+                        *ANSWER_COLUMNS[1:]))
+    base, a = selections, answered.alias("a")
+    return base.join(a, _null_safe(base, a, SELECTION), "left").select(
+        base["*"], *[F.col(f"a.{m}") for m in ANSWER_COLUMNS])
 
 
 def selection_answers(requests: DataFrame, metrics: DataFrame, **rank_options) -> DataFrame:

@@ -39,6 +39,21 @@ SAMPLE_SEED = 7211
 EXPAND_CHUNK = 100_000
 
 
+# Inputs whose planned size is at most this many bytes are ranked in one
+# window partition. Without cost-based statistics Spark's plan sizes are upper
+# bounds (filters and aggregates keep their child's size), so a large input is
+# never mistaken for a small one.
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
+
+def plan_size_bound(df: DataFrame) -> int:
+    """Spark's planned size of ``df`` in bytes (an upper bound without CBO)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
+
+
 @dataclass(frozen=True)
 class SortKey:
     """One ascending sort column and where its NULLs go."""
@@ -161,11 +176,15 @@ def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = N
     by = list(by)
     w = F.col(weight) if weight else F.lit(1).cast(T.LongType())
     keyed = df.withColumn("_rk", key_struct(df, [SortKey(c) for c in by] + list(keys)))
-    # The input is read three times (row count, key sample, ranking); keep it
-    # after the first pass. Lost blocks are recomputed from deterministic lineage.
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = keyed.count()
-    bounds = choose_buckets(keyed, "_rk", rows, rows_per_bucket, max_buckets)
+    if plan_size_bound(keyed) <= SMALL_INPUT_BYTES:
+        # Small enough for one window partition: no count, no sample.
+        bounds = []
+    else:
+        # The input is read three times (row count, key sample, ranking); keep
+        # it after the first pass. Lost blocks are recomputed from lineage.
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = keyed.count()
+        bounds = choose_buckets(keyed, "_rk", rows, rows_per_bucket, max_buckets)
     bucketed = keyed.withColumn("_bucket", bucket_expression(F.col("_rk"), bounds)
                                 if bounds else F.lit(0))
     bucketed = bucketed.withColumn("_w", w.cast(T.LongType()))
@@ -186,7 +205,12 @@ def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = N
     joined = joined.select(bucketed["*"], *[offsets[c] for c in offsets.columns
                                             if c not in join_cols])
 
-    running = (Window.partitionBy(*by, "_bucket").orderBy("_rk")
+    # Inside a window partition the by-columns are constant, so ordering by the
+    # key columns themselves (primitive, prefix-sortable) equals ordering by
+    # the struct key.
+    order = [F.col(k.column).asc_nulls_last() if k.nulls_last else F.col(k.column).asc_nulls_first()
+             for k in keys]
+    running = (Window.partitionBy(*by, "_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     out = joined.withColumn(
         "rank_before", F.col("_ow") + F.coalesce(F.sum("_w").over(running), F.lit(0)))

@@ -57,7 +57,13 @@ class Book:
 
     @property
     def staged(self) -> DataFrame:
-        return self._get("staged", lambda: m.stage_accounts(self.book))
+        return self._get("staged", self._materialized_staged)
+
+    def _materialized_staged(self) -> DataFrame:
+        # The staged book feeds both dimensions and the fact: merge it once.
+        staged = m.stage_accounts(self.book).persist(StorageLevel.MEMORY_AND_DISK)
+        staged.count()
+        return staged
 
     @property
     def customers(self) -> DataFrame:
@@ -78,8 +84,14 @@ class Book:
 
     @property
     def metrics(self) -> DataFrame:
-        return self._get("metrics", lambda: m.account_metrics(self.spine)
-                         .persist(StorageLevel.MEMORY_AND_DISK))
+        return self._get("metrics", self._materialized_metrics)
+
+    def _materialized_metrics(self) -> DataFrame:
+        # Persisted and filled once: every dashboard job reads it, and plans
+        # over the cached copy carry its real size.
+        metrics = m.account_metrics(self.spine).persist(StorageLevel.MEMORY_AND_DISK)
+        metrics.count()
+        return metrics
 
     def tag(self) -> str:
         return dataset_tag(self.base)

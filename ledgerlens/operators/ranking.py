@@ -165,7 +165,8 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = None,
                   measures: Sequence[str] = (), by: Sequence[str] = (),
                   rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                  max_buckets: int = MAX_BUCKETS,
+                  small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Exact prefix totals in key order, within each ``by`` group.
 
     Adds ``rank_before`` (total weight of rows strictly before the row; weight
@@ -176,7 +177,7 @@ def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = N
     by = list(by)
     w = F.col(weight) if weight else F.lit(1).cast(T.LongType())
     keyed = df.withColumn("_rk", key_struct(df, [SortKey(c) for c in by] + list(keys)))
-    if plan_size_bound(keyed) <= SMALL_INPUT_BYTES:
+    if plan_size_bound(keyed) <= small_input_bytes:
         # Small enough for one window partition: no count, no sample.
         bounds = []
     else:

@@ -55,7 +55,7 @@ def test_leverage_by_risk(metrics):
 def test_equal_leverage_ties_break_by_id(spark):
     rows = [(i, "Low", "North", "checking", 100, 0, 0, 0, 1000, "0.05", 10000) for i in range(1, 9)]
     out = m.leverage_profile(edge_metrics(spark, rows), "risk_tolerance",
-                             rows_per_bucket=3).collect()
+                             rows_per_bucket=3, small_input_bytes=0).collect()
     assert out[0]["pct_top_quartile_leverage"] == approx(0.25)
 
 

@@ -30,7 +30,7 @@ def test_weighted_rank_matches_brute_force(spark, rows_per_bucket):
         rows.append((g, v, rng.randint(1, 40), i))
     df = spark.createDataFrame(rows, "g string, v long, k long, id long")
     ranked = weighted_rank(df, [SortKey("v"), SortKey("k")], measures=["v"], by=["g"],
-                           rows_per_bucket=rows_per_bucket)
+                           rows_per_bucket=rows_per_bucket, small_input_bytes=0)
     got = {r["id"]: r for r in ranked.collect()}
 
     def key(r):
@@ -51,7 +51,8 @@ def test_weighted_rank_matches_brute_force(spark, rows_per_bucket):
 def test_weighted_rank_with_weights_and_sums(spark):
     df = spark.createDataFrame([(1, 3), (2, 1), (5, 2), (None, 4)], "v long, c long")
     out = {r["v"]: r for r in weighted_rank(df, [SortKey("v", nulls_last=False)],
-                                            weight="c", measures=["v"], rows_per_bucket=1)
+                                            weight="c", measures=["v"], rows_per_bucket=1,
+                                            small_input_bytes=0)
            .collect()}
     assert out[None]["rank_before"] == 0
     assert out[1]["rank_before"] == 4 and out[2]["rank_before"] == 7
@@ -89,7 +90,8 @@ def test_expand_runs_spreads_chunks(spark):
 
 def test_row_level_window_is_partitioned_by_bucket(spark):
     df = spark.range(1000).withColumn("v", F.col("id") % 7)
-    ranked = weighted_rank(df, [SortKey("v"), SortKey("id")], rows_per_bucket=100)
+    ranked = weighted_rank(df, [SortKey("v"), SortKey("id")], rows_per_bucket=100,
+                           small_input_bytes=0)
     ranked.collect()
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     # The running window over rows is split by bucket; only the per-bucket

@@ -5,7 +5,7 @@ escape character and split records at line breaks; any of these corrupts
 free-text fields (addresses and descriptions hold commas, doubled quotes,
 line breaks and edge blanks). These options keep every value intact: quotes
 are escaped by doubling, blanks are kept, NULL is an unquoted empty field and
-an empty string a quoted one.
+an empty string a quoted one (``""``).
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field reads as NULL by itself; a marker no value holds
+    # keeps the quoted empty string ("") an empty string.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",

@@ -31,17 +31,20 @@ BALANCE_SUM = T.DecimalType(28, 2)
 
 
 def value_runs(df: DataFrame, value: str = "balance", by: Sequence[str] = (),
-               nulls_last: bool = True, **rank_options) -> DataFrame:
+               nulls_last: bool = True, running_sums: bool = True,
+               **rank_options) -> DataFrame:
     """Runs of equal values in ascending order, per ``by`` group.
 
     Columns: ``by``, ``value``, ``c`` (rows), ``s`` (rows before the run),
-    ``n`` (rows in the group), ``wv`` (value times c), ``wv_before`` and
-    ``wv_total`` (NULL values add nothing to the sums).
+    ``n`` (rows in the group), ``wv`` (value times c) and, with
+    ``running_sums``, ``wv_before`` and ``wv_total`` (NULL values add nothing).
+    Measures that need only positions (tiles, top share, Gini) skip the
+    running decimal sums.
     """
     hist = (df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("c"))
             .withColumn("wv", F.col(value) * F.col("c")))
     ranked = weighted_rank(hist, [SortKey(value, nulls_last=nulls_last)], weight="c",
-                           measures=["wv"], by=by, **rank_options)
+                           measures=["wv"] if running_sums else [], by=by, **rank_options)
     return (ranked.withColumnRenamed("rank_before", "s")
             .withColumnRenamed("group_weight", "n"))
 
@@ -96,7 +99,7 @@ def top_share(df: DataFrame, value: str = "balance", fraction: Decimal = TOP_FRA
     ``ceil(n * fraction)`` rows form the top set; ties never extend it. One row
     per group (no row when a group has no non-negative balance).
     """
-    runs = value_runs(nonnegative(df, value), value, by, **rank_options)
+    runs = value_runs(nonnegative(df, value), value, by, running_sums=False, **rank_options)
     out = concentration_from_runs(runs, value, by, fraction)
     return out.select(*by, "total_balance", "top_10_balance", "top_10_share")
 
@@ -110,7 +113,7 @@ def gini(df: DataFrame, value: str = "balance", by: Sequence[str] = (),
     when there are no rows or the total is zero. Without ``by`` the result is
     always exactly one row.
     """
-    runs = value_runs(nonnegative(df, value), value, by, **rank_options)
+    runs = value_runs(nonnegative(df, value), value, by, running_sums=False, **rank_options)
     out = concentration_from_runs(runs, value, by).select(*by, "gini")
     if by:
         return out
@@ -122,7 +125,7 @@ def gini(df: DataFrame, value: str = "balance", by: Sequence[str] = (),
 def concentration_summary(df: DataFrame, value: str = "balance", by: Sequence[str] = (),
                           fraction: Decimal = TOP_FRACTION, **rank_options) -> DataFrame:
     """Accounts, total, top-fraction share and Gini of non-negative values per group."""
-    runs = value_runs(nonnegative(df, value), value, by, **rank_options)
+    runs = value_runs(nonnegative(df, value), value, by, running_sums=False, **rank_options)
     return concentration_from_runs(runs, value, by, fraction)
 
 
@@ -140,7 +143,7 @@ def _tiled_runs(df: DataFrame, value: str, by: Sequence[str], k: int,
     # Descending order with NULLs last is the reverse of ascending order with
     # NULLs first, so rank ascending and mirror the positions.
     runs = value_runs(df, value, by, nulls_last=not nulls_last if descending else nulls_last,
-                      **rank_options)
+                      running_sums=False, **rank_options)
     if descending:
         first = F.col("n") - F.col("s") - F.col("c") + 1
         last = F.col("n") - F.col("s")

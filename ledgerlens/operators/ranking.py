@@ -188,7 +188,8 @@ def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = N
         bounds = choose_buckets(keyed, "_rk", rows, rows_per_bucket, max_buckets)
     bucketed = keyed.withColumn("_bucket", bucket_expression(F.col("_rk"), bounds)
                                 if bounds else F.lit(0))
-    bucketed = bucketed.withColumn("_w", w.cast(T.LongType()))
+    # The struct key has served its purpose; keep it out of the shuffles.
+    bucketed = bucketed.withColumn("_w", w.cast(T.LongType())).drop("_rk")
 
     stats = bucketed.groupBy(*by, "_bucket").agg(
         F.sum("_w").alias("_bw"), *[F.sum(m).alias(f"_bm_{m}") for m in measures])
@@ -219,7 +220,7 @@ def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = N
         inside = F.sum(m).over(running)
         # NULL-skipping like SQL SUM: a missing part counts as nothing.
         out = out.withColumn(f"{m}_before", _add_nullable(F.col(f"_om_{m}"), inside))
-    drop = ["_rk", "_bucket", "_w", "_ow"] + [f"_om_{m}" for m in measures]
+    drop = ["_bucket", "_w", "_ow"] + [f"_om_{m}" for m in measures]
     return out.drop(*drop)
 
 

@@ -17,11 +17,13 @@ from functools import reduce
 from itertools import product
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.exprs import fold, safe_ratio
+from ledgerlens.operators.cell_concentration import cell_structures, selection_concentration
 from ledgerlens.operators.concentration import concentration_from_runs, value_runs
 from ledgerlens.operators.ranking import SortKey, weighted_rank
 from ledgerlens.operators.segments import filter_options
@@ -153,13 +155,19 @@ def selection_ids(selections: DataFrame) -> DataFrame:
     return ranked.select(*SELECTION, F.col("rank_before").alias("sel_id"))
 
 
-def answer_selections(selections: DataFrame, metrics: DataFrame, **rank_options) -> DataFrame:
+def answer_selections(selections: DataFrame, metrics: DataFrame, method: str = "cells",
+                      **rank_options) -> DataFrame:
     """Headline and concentration figures for each distinct selection.
 
     ``selections`` holds the three canonical list columns (plus any extra
     columns, carried through). A selection covering no rows gets accounts 0
     and NULL elsewhere. Selections are numbered first, so the heavy joins,
     aggregations and the ranking key on one long instead of three arrays.
+
+    ``method`` picks how top share and Gini are found: ``"cells"`` combines
+    per-cell structures (see :mod:`ledgerlens.operators.cell_concentration`)
+    and falls back to ``"ranked"`` (rank every selection's merged balances)
+    when the book has more cells than that method broadcasts.
     """
     dims = list(LIST_DIMENSIONS.values())
     ids = selection_ids(selections)
@@ -177,6 +185,33 @@ def answer_selections(selections: DataFrame, metrics: DataFrame, **rank_options)
         safe_ratio(F.sum("c.sum_net_flow"), F.sum("c.n_net_flow")).alias("avg_net_flow"),
         F.sum("c.sum_net_flow").cast(FLOW_SUM).alias("total_net_flow"))
 
+    structures = cell_structures(metrics, dims) if method == "cells" else None
+    if structures is not None:
+        ids_ = structures["ids"].alias("ci")
+        sel_cells = pairs.alias("pc").join(
+            ids_, reduce(lambda a, b: a & b, [F.col(f"pc.{d}").eqNullSafe(F.col(f"ci.{d}"))
+                                              for d in dims])).select(
+            F.col("pc.sel_id").alias("sel_id"), F.col("ci.cell_id").alias("cell_id"))
+        conc = selection_concentration(sel_cells, structures)
+    else:
+        conc = _ranked_concentration(pairs, metrics, dims, **rank_options)
+
+    answered = (ids.join(overview, "sel_id", "left").join(conc, "sel_id", "left")
+                .select(*SELECTION,
+                        F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
+                        *ANSWER_COLUMNS[1:]))
+    base, a = selections, answered.alias("a")
+    return base.join(a, _null_safe(base, a, SELECTION), "left").select(
+        base["*"], *[F.col(f"a.{m}") for m in ANSWER_COLUMNS])
+
+
+def _ranked_concentration(pairs: DataFrame, metrics: DataFrame, dims: list[str],
+                          **rank_options) -> DataFrame:
+    """Top share and Gini per selection by ranking each selection's merged balances.
+
+    Used when the book has too many cells for the cell-pair method; its work
+    is the sum over selections of their distinct balances.
+    """
     hist = (metrics.where(F.col("balance").isNotNull() & (F.col("balance") >= 0))
             .groupBy(*dims, "balance").agg(F.count(F.lit(1)).alias("c")))
     p2, h = pairs.alias("p2"), hist.alias("h")
@@ -184,33 +219,28 @@ def answer_selections(selections: DataFrame, metrics: DataFrame, **rank_options)
               .groupBy(F.col("p2.sel_id").alias("sel_id"), F.col("h.balance").alias("balance"))
               .agg(F.sum("h.c").alias("c"))
               .withColumn("wv", F.col("balance") * F.col("c")))
-    runs = (weighted_rank(merged, [SortKey("balance")], weight="c", measures=["wv"],
-                          by=["sel_id"], **rank_options)
+    runs = (weighted_rank(merged, [SortKey("balance")], weight="c", by=["sel_id"],
+                          **rank_options)
             .withColumnRenamed("rank_before", "s").withColumnRenamed("group_weight", "n"))
-    conc = concentration_from_runs(runs, "balance", ["sel_id"]).select(
+    return concentration_from_runs(runs, "balance", ["sel_id"]).select(
         "sel_id", "top_10_share", "gini")
 
-    answered = (ids.join(overview, "sel_id", "left").join(conc, "sel_id", "left")
-                .select(*SELECTION,
-                        F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
-                        *ANSWER_COLUMNS[1:]))
-    base, a = selections, answered.alias("a")
-    return base.join(a, _null_safe(base, a, SELECTION), "left").select(
-        base["*"], *[F.col(f"a.{m}") for m in ANSWER_COLUMNS])
-
 
-def selection_answers(requests: DataFrame, metrics: DataFrame, **rank_options) -> DataFrame:
+def selection_answers(requests: DataFrame, metrics: DataFrame, method: str = "cells",
+                      **rank_options) -> DataFrame:
     """Each distinct canonical selection once, with n_requests and its answers."""
     counted = selection_counts(normalize_selection(requests, metrics))
-    return answer_selections(counted, metrics, **rank_options).select(
+    return answer_selections(counted, metrics, method, **rank_options).select(
         *SELECTION, "n_requests", *ANSWER_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, metrics: DataFrame,
-                    options: dict[str, list[str]] | None = None, **rank_options) -> DataFrame:
+                    options: dict[str, list[str]] | None = None, method: str = "cells",
+                    **rank_options) -> DataFrame:
     """One answer row per distinct request_id."""
-    normalized = normalize_selection(requests, metrics, options).select("request_id", *SELECTION)
-    answers = answer_selections(normalized.select(*SELECTION).distinct(), metrics,
+    normalized = (normalize_selection(requests, metrics, options)
+                  .select("request_id", *SELECTION).persist(StorageLevel.MEMORY_AND_DISK))
+    answers = answer_selections(normalized.select(*SELECTION).distinct(), metrics, method,
                                 **rank_options)
     n, a = normalized.alias("n"), answers.alias("a")
     return n.join(a, _null_safe(n, a, SELECTION), "left").select(

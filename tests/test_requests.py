@@ -62,12 +62,14 @@ def _expected(requests_rows):
     return list(out.values())
 
 
-@pytest.mark.parametrize("rows_per_bucket", [250_000, 7])
-def test_answers_match_plain_python(spark, rows_per_bucket):
+@pytest.mark.parametrize("method,options", [
+    ("ranked", {"rows_per_bucket": 250_000}), ("ranked", {"rows_per_bucket": 7}),
+    ("cells", {})])
+def test_answers_match_plain_python(spark, method, options):
     reqs = _requests(spark)
     metrics = edge_metrics(spark)
-    got = rq.answer_requests(reqs, metrics, rows_per_bucket=rows_per_bucket,
-                             small_input_bytes=0).select(
+    got = rq.answer_requests(reqs, metrics, method=method, small_input_bytes=0,
+                             **options).select(
         "request_id", "accounts", "total_balance", "weighted_avg_interest_rate", "avg_net_flow",
         "top_10_share", "gini").collect()
     assert diff(got, _expected(reqs.collect())) == ""
@@ -96,3 +98,30 @@ def test_unknown_values_and_canonical_guess(spark):
     assert got[("risk_tolerance", "low")] == "Low"
     assert got[("region", "Atlantis")] is None
     assert got[("account_type", "Savings ")] == "savings"
+
+
+def test_cell_method_matches_ranked_method(spark, data_root):
+    import os
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import cell_concentration as cc
+    from ledgerlens.plans.book import Book
+
+    b = Book(spark, os.path.join(data_root, "odd"))
+    metrics = b.metrics
+    dims = list(rq.LIST_DIMENSIONS.values())
+    norm = rq.normalize_selection(b.requests, metrics)
+    ids = rq.selection_ids(norm.select(*rq.SELECTION).distinct())
+    pairs = rq.selection_cells(ids, rq.book_cells(metrics)).select("sel_id", *dims)
+    # many small value buckets and several sweep groups
+    st = cc.cell_structures(metrics, dims, rows_per_bucket=16, values_per_sweep=200)
+    assert st["buckets"] > 20
+    ci = st["ids"].alias("ci")
+    sel_cells = pairs.alias("pc").join(ci, reduce(lambda a, c: a & c, [
+        F.col(f"pc.{d}").eqNullSafe(F.col(f"ci.{d}")) for d in dims])).select(
+        F.col("pc.sel_id").alias("sel_id"), F.col("ci.cell_id").alias("cell_id"))
+    cells_way = cc.selection_concentration(sel_cells, st)
+    ranked_way = rq._ranked_concentration(pairs, metrics, dims)
+    assert diff(cells_way.collect(), ranked_way.collect()) == ""

@@ -443,3 +443,27 @@ def summarize_segment(segment: DataFrame, active: bool) -> DataFrame:
         "top_10_share", "gini",
         exprs.concentration_band(F.col("gini")).alias("concentration_band"),
         F.lit(bool(active)).alias("filter_active"))
+
+
+def rule_failures_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Row-level staging rule failures of the current book, counted per source file.
+
+    One row per (source_file, rule_id) with at least one failing line: the
+    rule's check kind and column, and how many of the file's current lines
+    break it. Traces bad values back to the delivery that carried them.
+    """
+    b = _book(spark, base)
+    rules = [r for r in quality.rules_from_table(b.rules)
+             if r.model == "staged_accounts" and r.row_level]
+    rows = landing.stage(b.book, keep=("source_file", "line_no",
+                                       "account_activity_customer_id")) \
+        .withColumnRenamed("account_activity_customer_id", "account_customer_id")
+    _, bad = quality.quarantine(rows, rules, ["source_file", "line_no"])
+    per_rule = bad.select("source_file", F.explode("failed_rules").alias("rule_id"))
+    meta = spark.createDataFrame(
+        [(r.rule_id, r.check_kind, ",".join(r.columns)) for r in rules],
+        "rule_id long, check_kind string, columns string")
+    counted = per_rule.groupBy("source_file", "rule_id").agg(
+        F.count(F.lit(1)).alias("failing_lines"))
+    return counted.join(F.broadcast(meta), "rule_id").select(
+        "source_file", "rule_id", "check_kind", "columns", "failing_lines")

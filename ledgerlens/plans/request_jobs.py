@@ -90,3 +90,23 @@ def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 
     b = Book(spark, base)
     return refresh(b.metrics, latest_request_selection(b))
+
+
+def request_latency_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Delay from client time to server arrival per UTC day of arrival.
+
+    One row per day: requests (distinct request_id with a client time),
+    median_seconds and p95_seconds (approximate percentiles), max_seconds,
+    and late_requests (arriving more than an hour after the client time).
+    Sizes how long the stream jobs must wait for late requests.
+    """
+    reqs = rq.dedupe_requests(Book(spark, base).requests).where(
+        F.col("requested_at").isNotNull())
+    delay = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / 1_000_000
+    timed = reqs.select(F.to_date("received_at").alias("day"), delay.alias("delay"))
+    return timed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx("delay", 0.5, 10_000).alias("median_seconds"),
+        F.percentile_approx("delay", 0.95, 10_000).alias("p95_seconds"),
+        F.max("delay").alias("max_seconds"),
+        F.count_if(F.col("delay") > 3600).alias("late_requests"))

@@ -13,6 +13,7 @@ cells with the exact distributed rank.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 from typing import Sequence
@@ -155,8 +156,28 @@ def selection_ids(selections: DataFrame) -> DataFrame:
     return ranked.select(*SELECTION, F.col("rank_before").alias("sel_id"))
 
 
+@dataclass
+class PreparedBook:
+    """Per-book inputs of request answering, built once and reused.
+
+    A stream answers every micro-batch against the same book, so its cell
+    totals and cell structures are computed once, not per batch.
+    """
+
+    cells: DataFrame
+    structures: dict | None
+    options: dict[str, list[str]]
+
+
+def prepare_book(metrics: DataFrame, method: str = "cells") -> PreparedBook:
+    dims = list(LIST_DIMENSIONS.values())
+    cells = book_cells(metrics).persist(StorageLevel.MEMORY_AND_DISK)
+    structures = cell_structures(metrics, dims) if method == "cells" else None
+    return PreparedBook(cells, structures, option_lists(metrics))
+
+
 def answer_selections(selections: DataFrame, metrics: DataFrame, method: str = "cells",
-                      **rank_options) -> DataFrame:
+                      prepared: PreparedBook | None = None, **rank_options) -> DataFrame:
     """Headline and concentration figures for each distinct selection.
 
     ``selections`` holds the three canonical list columns (plus any extra
@@ -171,7 +192,7 @@ def answer_selections(selections: DataFrame, metrics: DataFrame, method: str = "
     """
     dims = list(LIST_DIMENSIONS.values())
     ids = selection_ids(selections)
-    cells = book_cells(metrics)
+    cells = prepared.cells if prepared is not None else book_cells(metrics)
     pairs = selection_cells(ids, cells).select("sel_id", *dims)
 
     p, c = pairs.alias("p"), cells.alias("c")
@@ -185,7 +206,10 @@ def answer_selections(selections: DataFrame, metrics: DataFrame, method: str = "
         safe_ratio(F.sum("c.sum_net_flow"), F.sum("c.n_net_flow")).alias("avg_net_flow"),
         F.sum("c.sum_net_flow").cast(FLOW_SUM).alias("total_net_flow"))
 
-    structures = cell_structures(metrics, dims) if method == "cells" else None
+    if prepared is not None:
+        structures = prepared.structures
+    else:
+        structures = cell_structures(metrics, dims) if method == "cells" else None
     if structures is not None:
         ids_ = structures["ids"].alias("ci")
         sel_cells = pairs.alias("pc").join(
@@ -236,12 +260,14 @@ def selection_answers(requests: DataFrame, metrics: DataFrame, method: str = "ce
 
 def answer_requests(requests: DataFrame, metrics: DataFrame,
                     options: dict[str, list[str]] | None = None, method: str = "cells",
-                    **rank_options) -> DataFrame:
+                    prepared: PreparedBook | None = None, **rank_options) -> DataFrame:
     """One answer row per distinct request_id."""
+    if prepared is not None and options is None:
+        options = prepared.options
     normalized = (normalize_selection(requests, metrics, options)
                   .select("request_id", *SELECTION).persist(StorageLevel.MEMORY_AND_DISK))
     answers = answer_selections(normalized.select(*SELECTION).distinct(), metrics, method,
-                                **rank_options)
+                                prepared, **rank_options)
     n, a = normalized.alias("n"), answers.alias("a")
     return n.join(a, _null_safe(n, a, SELECTION), "left").select(
         F.col("n.request_id"), *[F.col(f"a.{m}") for m in ANSWER_COLUMNS])

@@ -88,12 +88,19 @@ def _latest_writer(output: str) -> Callable[[DataFrame, int], None]:
 def start_answer_stream(spark: SparkSession, source: str, metrics: DataFrame,
                         folders: StreamFolders, files_per_batch: int | None = None,
                         options: dict[str, list[str]] | None = None) -> StreamingQuery:
-    """Answer each arriving request against the (static, persisted) book."""
-    opts = options if options is not None else rq.option_lists(metrics)
+    """Answer each arriving request against the (static, persisted) book.
+
+    The book's filter options, cell totals and cell structures are prepared
+    once when the stream starts; each micro-batch only normalizes and answers
+    its own requests.
+    """
+    prepared = rq.prepare_book(metrics)
+    if options is not None:
+        prepared.options = options
     answers_out = os.path.join(folders.output, "answers")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answered = rq.answer_requests(batch, metrics, options=opts)
+        answered = rq.answer_requests(batch, metrics, prepared=prepared)
         answered.write.mode("overwrite").parquet(os.path.join(answers_out, f"batch={batch_id}"))
 
     stream = distinct_requests(read_requests(spark, source, files_per_batch))

@@ -5,7 +5,7 @@
     FROM extract_files
 ), found AS (
     SELECT source_file, count(DISTINCT line_no) AS lines_found FROM account_records GROUP BY source_file
-), judged AS (
+), classified AS (
     SELECT o.delivery_id, o.source_file, o.as_of_date, o.delivery_rank::BIGINT AS delivery_rank,
         coalesce(f.lines_found, 0)::BIGINT AS lines_found, o.declared_rows::BIGINT AS declared_rows,
         CASE WHEN o.file_seen > 1 THEN 'duplicate'
@@ -14,4 +14,4 @@
              ELSE 'loaded' END AS status
     FROM ordered o LEFT JOIN found f ON o.source_file = f.source_file
 )
-SELECT *, CASE WHEN status = 'duplicate' THEN 0 ELSE lines_found END::BIGINT AS rows_loaded FROM judged
+SELECT *, CASE WHEN status = 'duplicate' THEN 0 ELSE lines_found END::BIGINT AS rows_loaded FROM classified

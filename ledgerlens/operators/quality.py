@@ -2,9 +2,9 @@
 
 Each check returns the violating rows (or values); an empty result passes. The
 suite evaluates a table of rules: row-level rules of one model share a single
-aggregation pass (one ``count_if`` per rule), grouped and referential rules run
-as one aggregate or anti join each, and the per-rule counts are unioned into
-one report.
+aggregation pass (failing rows per rule; distinct failing values for accepted
+values), grouped and referential rules run as one aggregate or anti join each,
+and the per-rule counts are unioned into one report.
 """
 
 from __future__ import annotations
@@ -128,6 +128,14 @@ def row_violation(rule: Rule) -> Column:
     raise ValueError(f"{rule.check_kind} is not a row-level rule")
 
 
+def _failure_count(rule: Rule) -> Column:
+    """A row-level rule's failure count: failing rows, or for accepted_values the
+    number of distinct failing values."""
+    if rule.check_kind == "accepted_values":
+        return F.count_distinct(F.when(row_violation(rule), F.col(rule.columns[0])))
+    return F.count_if(row_violation(rule))
+
+
 def _grouped_failures(df: DataFrame, rule: Rule) -> DataFrame:
     if rule.check_kind == "unique":
         failing = check_unique(df, rule.columns[0])
@@ -154,8 +162,8 @@ def quality_report(spark: SparkSession, models: Mapping[str, DataFrame],
         if rule.row_level:
             by_model.setdefault(rule.model, []).append(rule)
     for model, model_rules in by_model.items():
-        counts = models[model].agg(*[
-            F.count_if(row_violation(r)).alias(f"r{r.rule_id}") for r in model_rules])
+        counts = models[model].agg(*[_failure_count(r).alias(f"r{r.rule_id}")
+                                     for r in model_rules])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"),
                      F.col(f"r{r.rule_id}").cast("long").alias("failures"))

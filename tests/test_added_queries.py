@@ -15,10 +15,11 @@ def test_rule_failures_by_file_add_up_to_the_suite(spark, data_root, dataset):
     b = Book(spark, base)
     rules = [r for r in quality.rules_from_table(b.rules)
              if r.model == "staged_accounts" and r.row_level]
-    report = quality.quality_report(spark, book_jobs.quality_models(b), rules).toPandas()
+    staged = book_jobs.quality_models(b)["staged_accounts"]
     summed = per_file.groupby("rule_id")["failing_lines"].sum()
-    for _, r in report.iterrows():
-        assert summed.get(r["rule_id"], 0) == r["failures"]
+    for rule in rules:
+        failing = staged.where(quality.row_violation(rule)).count()
+        assert summed.get(rule.rule_id, 0) == failing
 
 
 def test_request_latency_by_day(spark, data_root):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,8 +154,11 @@ def rebuild_models(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_models(b: Book) -> dict[str, DataFrame]:
     """The models a rule may name, built from one book."""
-    staged = landing.stage(b.book, keep=("account_activity_customer_id",)) \
-        .withColumnRenamed("account_activity_customer_id", "account_customer_id")
+    # Read by every staged rule (one aggregation pass plus one per grouped
+    # rule), so the merge behind it runs once.
+    staged = (landing.stage(b.book, keep=("account_activity_customer_id",))
+              .withColumnRenamed("account_activity_customer_id", "account_customer_id")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     return {
         "staged_accounts": staged,
         "dim_customer": b.customers,

@@ -6,9 +6,11 @@ agree in some chunk up to one symbol (pigeonhole). So each chunk is indexed once
 every symbol it may miss, and all pairs within distance r meet under some key.
 
 Links are confirmed on the full shingle sets. Texts with equal sets are one class from
-the start. In each bucket every member is first compared with the bucket's smallest id
-alone; only members that this leaves in another component than the rest of their bucket
-are compared further. So a group of copies costs as many comparisons as it has members.
+the start. In each bucket every member is first compared with one pivot alone, in a few
+rounds with other pivots, and only while the two are in different components. So a group of
+copies costs as many comparisons as it has members. What is still apart in a shared bucket
+is settled by the prefix filter: two sets can only reach the similarity if they share one of
+their rarest shingles, so texts that are alike but not enough are mostly never compared.
 """
 
 from __future__ import annotations
@@ -21,12 +23,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.llm.shared import stage
 
 SYMBOLS = 64
 #: Chance at most that a pair exactly at the threshold lies beyond the signature distance.
 MISS = 1e-4
+#: Rounds of comparisons with pivots, and the pivots that a bucket's keys draw from in each.
+ROUNDS, PIVOTS = 2, 4
 #: Up to this many ids (8 bytes each) select their texts by a broadcast, more by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -103,7 +108,7 @@ def shingle_classes(docs: DataFrame, id_col: str, text_col: str, words: int) ->
 
 
 def bucket_members(representatives: DataFrame, bound: int) -> DataFrame:
-    """(key, id, pivot) for every member but the pivot of keys that several ids share."""
+    """(key, id) for every id of the keys that several ids share."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,9 +121,78 @@ def bucket_members(representatives: DataFrame, bound: int) -> DataFrame:
 
     kind = representatives.schema["id"].dataType.simpleString()
     indexed = representatives.select("id", "signature").mapInArrow(keys, f"key long, id {kind}")
-    pivots = indexed.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")) \
-        .filter("pivot < last").drop("last")
-    return indexed.join(pivots, "key").filter("id != pivot")
+    shared = indexed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
+        .filter("first < last").select("key")
+    return indexed.join(shared, "key")
+
+
+def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    """(key, id, component) of the buckets that hold more than one component."""
+    if found is None:
+        return members.withColumn("component", F.col("id"))
+    labelled = members.select("key", "id").join(found, "id", "left") \
+        .select("key", "id", F.coalesce("component", "id").alias("component"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
+        .filter("first < last").select("key")
+    return labelled.join(mixed, "key")
+
+
+def pivot_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """(a, b): every member with its bucket's pivot, where their components differ.
+
+    The pivot is the member that a hash puts first; another hash for each turn and each
+    of PIVOTS groups of keys gives an id several pivots to meet.
+    """
+    order = F.xxhash64("id", F.pmod("key", F.lit(PIVOTS)), F.lit(turn)) if turn else F.col("id")
+    pivots = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("pivot"))
+    return members.join(pivots, "key").filter("component != pivot.component") \
+        .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
+
+
+def texts_of(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text) of the documents with some ids."""
+    ids = stage(ids.select("id").distinct(), "wanted-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")) \
+        .join(ids, "id", "left_semi")
+
+
+def rare_shingles(texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """(key, id): of each text's n shingles the n - ceil(similarity * n) + 1 rarest that others share.
+
+    Two sets that reach the similarity have one of these in common.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                sets = [shingle_set(text.as_py(), words) for text in part.column(1)]
+                rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)),
+                                                  part.column(0).take(pa.array(rows))], names=["key", "id"])
+
+    listed = stage(texts.mapInArrow(split, f"key long, id {kind}"), "paired-shingles")
+    often = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    percent, size = round(similarity * 100), F.count(F.lit(1)).over(Window.partitionBy("id"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "key"))
+    return listed.join(often, "key").withColumn("place", place).withColumn("size", size) \
+        .filter(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) \
+        .filter("n > 1").select("key", "id")
+
+
+def remaining_pairs(members: DataFrame) -> DataFrame:
+    """(a, b): members outside their bucket's largest component with all of other components."""
+    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most")).select("key", "most.component")
+    marked = members.join(largest.withColumnRenamed("component", "main"), "key") \
+        .withColumn("apart", F.col("component") != F.col("main"))
+    apart = marked.filter("apart").select("key", F.col("id").alias("a"), F.col("component").alias("own"))
+    others = marked.select("key", F.col("id").alias("b"), "component", F.col("apart").alias("b_apart"))
+    return apart.join(others, "key").filter("own != component and (a < b or not b_apart)") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id_col: str,
@@ -152,11 +226,8 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id_co
         return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
 
     close = stage(both(pairs, classes, "signature").mapInArrow(near, f"a {kind}, b {kind}"), "close-pairs")
-    ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if close.count() <= BROADCAST_IDS // 2:
-        ids = F.broadcast(ids)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")) \
-        .join(ids, "id", "left_semi")
+    ids = close.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = texts_of(ids, docs, id_col, text_col)
     return both(close, stage(texts, "paired-texts"), "text").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
@@ -196,23 +267,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     described = stage(shingle_classes(docs, id_col, text_col, words), "shingle-classes")
     classes = stage(described.filter("class is not null").groupBy("class")
                     .agg(F.min("id").alias("id"), F.min("signature").alias("signature")), "shingle-sets")
-    members = stage(bucket_members(classes, bound), "bucket-members")
-    confirm = (classes, docs, id_col, text_col, words, similarity, bound)
-    pairs = members.select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = stage(confirmed_links(pairs, *confirm), "pivot-links")
-    found = components(links)
-
-    # Members that share their pivot's component need no more comparisons with each other.
-    label = found.select(F.col("id").alias("pivot"), F.col("component").alias("pivot_component"))
-    labelled = members.join(found, "id", "left").join(label, "pivot", "left") \
-        .withColumn("component", F.coalesce("component", "id")) \
-        .withColumn("apart", F.col("component") != F.coalesce("pivot_component", "pivot"))
-    labelled = stage(labelled.select("key", "id", "component", "apart"), "labelled-members")
-    apart = labelled.filter("apart").select("key", F.col("id").alias("a"), F.col("component").alias("own"))
-    others = labelled.select("key", F.col("id").alias("b"), "component", F.col("apart").alias("b_apart"))
-    rest = apart.join(others, "key").filter("own != component and (a < b or not b_apart)") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    found = components(links.unionByName(confirmed_links(rest, *confirm)))
+    members = stage(with_components(bucket_members(classes, bound), None), "bucket-members")
+    links, found = None, None
+    for turn in range(ROUNDS + 1):
+        if turn == ROUNDS:
+            rare = rare_shingles(texts_of(members, docs, id_col, text_col), words, similarity)
+            members = stage(with_components(rare, found), "rare-shingles")
+        pairs = pivot_pairs(members, turn) if turn < ROUNDS else remaining_pairs(members)
+        new = stage(confirmed_links(pairs, classes, docs, id_col, text_col, words, similarity, bound), "links")
+        links = links.unionByName(new) if links else new
+        found = components(links)
+        if turn < ROUNDS:
+            members = stage(with_components(members, found), "bucket-members")
 
     first = classes.select("class", F.col("id").alias("first")) \
         .join(found.withColumnRenamed("id", "first"), "first", "left") \

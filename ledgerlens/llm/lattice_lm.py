@@ -141,10 +141,11 @@ def token_blocks(docs: DataFrame, id_col: str, text_col: str, train: str) -> Dat
         def block() -> pa.RecordBatch:
             tokens = np.concatenate(rows)
             learned = np.repeat(np.array(trained), [len(x) for x in rows])
-            width = np.uint16 if len(index) < 65536 else np.uint32
+            # Byte planes compress better than numbers: the upper ones are mostly zero.
+            planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T
             values = {"block": [uuid.uuid4().hex], "ids": [pa.concat_arrays(ids)],
                       "lengths": [np.array([len(x) for x in rows], np.int32)],
-                      "tokens": [tokens.astype(width).tobytes()], "words": [list(index)],
+                      "tokens": [planes.tobytes()], "words": [list(index)],
                       "train": [np.bincount(tokens[learned], minlength=len(index)).astype(np.int32)]}
             return pa.RecordBatch.from_pydict(values, schema)
 
@@ -234,16 +235,17 @@ def score_texts(docs: DataFrame, ranks: dict[bytes, int], train: str, id_col: st
 
     weighed = counts.mapInArrow(weigh, "word binary, n long, score double")
     listed = words.select("block", "place", "word").join(weighed, "word") \
-        .groupBy("block").agg(F.collect_list(F.struct("place", "n", "score")).alias("known"))
+        .groupBy("block").agg(F.collect_list(F.struct("place", "n", F.col("score").cast("float"))).alias("known"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, lengths, tokens, words in zip(*batch.columns, strict=True):
                 place, n, value = (words.values.field(k).to_numpy() for k in range(3))
                 order = np.argsort(place)
-                n, value = n[order], value[order]
+                n, value = n[order], value[order].astype(np.float64)
                 base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-                tokens = np.frombuffer(tokens.as_py(), np.uint16 if len(n) < 65536 else np.uint32)
+                planes = np.frombuffer(tokens.as_py(), np.uint8).reshape(4, -1)
+                tokens = np.ascontiguousarray(planes.T).view("<u4").ravel()
                 lengths = lengths.values.to_numpy().astype(np.int64)
                 starts = np.cumsum(lengths) - lengths
                 sums = [np.add.reduceat(x[tokens], starts) for x in ((n > 0).astype(np.int64), base, value)]

@@ -203,7 +203,8 @@ def wealth_concentration(fact: DataFrame, value: str = "balance", k: int = DECIL
     in_first = F.when(F.col("tile") == 1, x * F.col("overlap")).otherwise(F.lit(0))
     agg = tiles.agg(
         F.sum(x * F.col("overlap")).cast(BALANCE_SUM).alias("total_balance"),
-        F.sum(in_first).cast(BALANCE_SUM).alias("top_10_balance"),
+        F.when(F.count(F.lit(1)) > 0, F.coalesce(F.sum(in_first), F.lit(0)))
+        .cast(BALANCE_SUM).alias("top_10_balance"),
     )
     return agg.withColumn("top_10_share", safe_ratio(F.col("top_10_balance"),
                                                      F.col("total_balance")))

@@ -105,19 +105,24 @@ def publish_metrics_by_region(spark: SparkSession, base: str) -> DataFrame:
 
 def portfolio_by_risk(spark: SparkSession, base: str) -> DataFrame:
     b = _book(spark, base)
-    return m.portfolio_by_risk(b.fact, b.customers)
+    return publish_table(m.portfolio_by_risk(b.fact, b.customers),
+                         table_name("kpi_portfolio_by_risk", b.tag()))
 
 
 def balance_deciles(spark: SparkSession, base: str) -> DataFrame:
-    return m.balance_deciles(_book(spark, base).fact)
+    b = _book(spark, base)
+    return publish_table(m.balance_deciles(b.fact), table_name("kpi_balance_deciles", b.tag()))
 
 
 def wealth_concentration(spark: SparkSession, base: str) -> DataFrame:
-    return m.wealth_concentration(_book(spark, base).fact)
+    b = _book(spark, base)
+    return publish_table(m.wealth_concentration(b.fact),
+                         table_name("kpi_wealth_concentration", b.tag()))
 
 
 def leverage_by_risk(spark: SparkSession, base: str) -> DataFrame:
-    return m.leverage_by_risk(_book(spark, base).metrics)
+    b = _book(spark, base)
+    return publish_table(m.leverage_by_risk(b.metrics), table_name("kpi_leverage_by_risk", b.tag()))
 
 
 def leverage_by_region(spark: SparkSession, base: str) -> DataFrame:

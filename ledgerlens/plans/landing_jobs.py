@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.errors import AnalysisException
 from ledgerlens.operators import concentration as conc
 from ledgerlens.plans import models as m
 from ledgerlens.plans.book import Book
-from ledgerlens.session import new_run_folder, warehouse_root
+from ledgerlens.session import job_folder, new_run_folder
 from ledgerlens.sources import csv_io, deliveries
 from ledgerlens.sources.landing import LANDED_COLUMNS, current_book
 from ledgerlens.sources.schema import LANDED_SCHEMA
@@ -20,13 +19,9 @@ HISTORY_COLUMNS = ["as_of_date", "accounts", "total_balance", "total_net_flow",
                    "gini"]
 
 
-def _plain(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _state_root(spark: SparkSession, b: Book, name: str) -> str:
     """A stable folder for a restartable job of one input folder."""
-    return os.path.join(_plain(warehouse_root(spark)), f"{name}_{b.tag()}")
+    return job_folder(spark, f"{name}_{b.tag()}")
 
 
 def ingest_extract_deliveries(spark: SparkSession, base: str) -> DataFrame:
@@ -64,19 +59,24 @@ def replay_history(spark: SparkSession, records: DataFrame, extracts: DataFrame,
                    root: str) -> DataFrame:
     """One KPI row per extract date, appended date by date; resumes after a stop.
 
-    Dates already written under ``root`` are skipped, so a rerun continues
-    from the last written date.
+    Each date is stored with the number of files its book is made of. A rerun
+    skips the dates that still have as many: it continues after a stop, and a
+    file that arrives late renews its own date and all later ones.
     """
+    files = {r["as_of_date"]: r["n"] for r in extracts.groupBy("as_of_date")
+             .agg(F.countDistinct("source_file").alias("n")).collect()}
     dates = [r[0] for r in extracts.select("as_of_date").distinct().orderBy("as_of_date")
              .collect()]
     try:
-        done = {r[0] for r in spark.read.parquet(root).select("as_of_date").distinct().collect()}
+        done = {r["as_of_date"]: r["files"] for r in spark.read.parquet(root)
+                .select("as_of_date", "files").collect()}
     except AnalysisException:
-        done = set()
+        done = {}
     for d in dates:
-        if d in done:
+        upto = sum(n for day, n in files.items() if day <= d)
+        if done.get(d) == upto:
             continue
-        row = kpis_at(records, extracts, d)
+        row = kpis_at(records, extracts, d).withColumn("files", F.lit(upto))
         (row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of_date").parquet(root))
     return spark.read.parquet(root).select(*HISTORY_COLUMNS)

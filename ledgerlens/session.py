@@ -8,13 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution with skew
-# splitting and partition coalescing, Arrow for the few pandas steps.
+# splitting and partition coalescing, Arrow for the few pandas steps, stream
+# state on disk.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -56,6 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+def job_folder(spark: SparkSession, name: str) -> str:
+    """The stable folder of a restartable job, under the warehouse."""
+    return os.path.join(_strip_scheme(warehouse_root(spark)), name)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     root = _strip_scheme(checkpoint_root(spark))

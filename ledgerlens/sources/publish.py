@@ -61,6 +61,11 @@ def _point_table(spark: SparkSession, name: str, folder: str, df: DataFrame,
         spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{version}`")
         return
     if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes != df.dtypes:
+            # The catalog can't replace the columns of a table; its files stay.
+            spark.sql(f"DROP TABLE `{name}`")
+            _create_table(spark, name, folder, df, partition_by, file_format)
+            return
         spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
         return
@@ -80,12 +85,6 @@ def _create_table(spark: SparkSession, name: str, folder: str, df: DataFrame,
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
 
 
-def read_published(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a published table, optionally in a given column order."""
-    df = spark.table(name)
-    return df.select(*columns) if columns else df
-
-
 def materialize(df: DataFrame, name: str, kind: str = "table", base: str | None = None,
                 partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish a model as a temporary view or as a fully rebuilt table."""

@@ -1,10 +1,9 @@
 """Streaming forms of the request-log jobs.
 
-The request log is read with ``readStream``; retries are dropped with
-event-time deduplication on (request_id, received_at) under a watermark on
-received_at (a retry repeats its row, arrival time included), so the
-deduplication state is bounded. Each query keeps its state in a checkpoint
-folder and writes through ``foreachBatch`` into a sink whose writes are keyed
+The request log is read with ``readStream``; retries are dropped by request_id.
+No watermark bounds this: files may land in any order and a retry may come days
+later, so every id seen stays in the state store (``build_session`` chooses the
+disk-backed one). Each query keeps its state in a checkpoint folder and writes through ``foreachBatch`` into a sink whose writes are keyed
 by batch id, so a restart neither loses nor repeats a request.
 """
 
@@ -30,8 +29,6 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("regions", T.ArrayType(T.StringType())),
     T.StructField("account_types", T.ArrayType(T.StringType())),
 ])
-# How far behind the newest arrival a retry may still come.
-RETRY_WINDOW = "1 hour"
 BURST_GAP = "30 minutes"
 
 
@@ -66,21 +63,14 @@ def read_requests(spark: SparkSession, source: str, files_per_batch: int | None
 
 
 def distinct_requests(stream: DataFrame) -> DataFrame:
-    """Drop retries: identical rows share request_id and arrival time."""
-    return (stream.withWatermark("received_at", RETRY_WINDOW)
-            .dropDuplicates(["request_id", "received_at"]))
+    """Drop retries, however late: they repeat the request_id."""
+    return stream.dropDuplicates(["request_id"])
 
 
-def _batch_writer(output: str, mode: str = "overwrite") -> Callable[[DataFrame, int], None]:
+def _latest_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         # One folder per batch id: replaying a batch after a restart rewrites
         # the same folder instead of appending a second copy.
-        batch.write.mode(mode).parquet(os.path.join(output, f"batch={batch_id}"))
-    return write
-
-
-def _latest_writer(output: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
     return write
 
@@ -142,16 +132,13 @@ def start_session_bursts(spark: SparkSession, source: str, folders: StreamFolder
                          files_per_batch: int | None = None) -> StreamingQuery:
     """Bursts of each session: requests at most 30 minutes apart share a burst.
 
-    A session window with gap g closes once no request follows within g; a
-    request exactly 30 minutes after the previous one continues the burst, so
-    the gap is 30 minutes plus one microsecond (the timestamp resolution).
-    Window state is kept across micro-batches; late requests merge or split
+    Spark joins session windows that touch, so a request exactly 30 minutes
+    after the previous one continues the burst. Window state is kept across micro-batches; late requests merge or split
     bursts when they arrive.
     """
     stream = distinct_requests(read_requests(spark, source, files_per_batch))
-    gap = f"{BURST_GAP} 1 microsecond"
     bursts = (stream.where(F.col("requested_at").isNotNull())
-              .groupBy("session_id", F.session_window("requested_at", gap).alias("w"))
+              .groupBy("session_id", F.session_window("requested_at", BURST_GAP).alias("w"))
               .agg(F.min("requested_at").alias("burst_start"),
                    F.max("requested_at").alias("burst_end"),
                    F.count(F.lit(1)).alias("requests")))

@@ -24,3 +24,13 @@ def test_replay_resumes_and_ends_at_current_figures(spark, data_root, scratch):
     summary = conc.concentration_summary(b.metrics).first()
     assert last["accounts"] == b.metrics.count()
     assert last["gini"] == summary["gini"] and last["top_10_share"] == summary["top_10_share"]
+
+
+def test_late_file_renews_its_date_and_later_ones(spark, data_root, scratch):
+    b = Book(spark, os.path.join(data_root, "sf0.001"))
+    first = b.extracts.orderBy("as_of_date", "source_file").first()["source_file"]
+    root = os.path.join(scratch, f"late-{uuid.uuid4().hex}")
+    replay_history(spark, b.records, b.extracts.where(F.col("source_file") != first), root).collect()
+    got = replay_history(spark, b.records, b.extracts, root).collect()
+    fresh = replay_history(spark, b.records, b.extracts, root + "-fresh").collect()
+    assert diff(got, fresh) == ""

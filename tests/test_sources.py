@@ -108,3 +108,9 @@ def test_ingest_is_restartable(spark, scratch):
     landed = deliveries.read_landing(spark, root)
     assert landed.count() == 5
     assert landed.select("source_file", "line_no").distinct().count() == 5
+
+
+def test_republishing_replaces_the_columns(spark):
+    name = f"columns_{uuid.uuid4().hex[:8]}"
+    publish_table(spark.sql("SELECT 1 AS id, 2 AS a"), name)
+    assert publish_table(spark.sql("SELECT 1 AS id, 'x' AS b"), name).collect() == [(1, "x")]

@@ -89,3 +89,30 @@ def test_session_bursts_stream(spark, scratch, landed_log):
     got = rs.read_complete(spark, folders.output).select(
         "session_id", "burst_start", "burst_end", "requests").collect()
     assert diff(got, _reference(base, "session_windows")) == ""
+
+
+def _requests(spark, rows):
+    """Made-up requests: (request_id, session_id, seconds after midnight, microseconds)."""
+    at = "timestamp_micros(1767225600000000 + s * 1000000 + us)"
+    return spark.createDataFrame(rows, "request_id long, session_id long, s long, us long").selectExpr(
+        "request_id", "session_id", f"{at} AS requested_at", f"{at} AS received_at",
+        "cast(null AS array<string>) AS risk_tolerances", "cast(null AS array<string>) AS regions",
+        "cast(null AS array<string>) AS account_types")
+
+
+def test_late_files_and_retries_are_counted_once_across_restarts(spark, scratch):
+    landing = os.path.join(scratch, f"landing-{uuid.uuid4().hex}")
+    hourly, bursts = _stream_folder(scratch), _stream_folder(scratch)
+    day = 86400
+    # Newest first, then two days older, then retries; bursts end after more than 30 minutes.
+    files = [[(1, 1, 5 * day, 0), (2, 1, 5 * day + 1800, 0), (3, 1, 5 * day + 3600, 1)],
+             [(4, 1, 3 * day, 0), (5, 2, 3 * day, 0)],
+             [(1, 1, 5 * day, 0), (6, 2, 3 * day + 60, 0)]]
+    for rows in files:
+        _requests(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        rs.run_to_end(rs.start_hourly_counts(spark, landing, hourly))
+        rs.run_to_end(rs.start_session_bursts(spark, landing, bursts))
+    counted = rs.read_latest_per_key(spark, hourly.output, ["hour_start"])
+    assert counted.agg(F.sum("requests")).first()[0] == 6
+    found = rs.read_complete(spark, bursts.output).select("session_id", "requests").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (1, 1), (1, 2), (2, 2)]

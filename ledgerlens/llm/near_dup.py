@@ -10,12 +10,14 @@ the start. In each bucket every member is first compared with one pivot alone, i
 rounds with other pivots, and only while the two are in different components. So a group of
 copies costs as many comparisons as it has members. What is still apart in a shared bucket
 is settled by the prefix filter: two sets can only reach the similarity if they share one of
-their rarest shingles, so texts that are alike but not enough are mostly never compared.
+their rarest shingles. Texts that do are compared in blocks, many at once, by matrix products,
+so a large group of texts that are alike but not enough never becomes rows of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from math import comb
 
 import numpy as np
@@ -32,6 +34,8 @@ SYMBOLS = 64
 MISS = 1e-4
 #: Rounds of comparisons with pivots, and the pivots that a bucket's keys draw from in each.
 ROUNDS, PIVOTS = 2, 4
+#: Members in a block of a bucket, values in one step of its matrix product, and hashes kept of a set.
+BLOCK, COLUMNS, PRINTS = 512, 2048, 1024
 #: Up to this many ids (8 bytes each) select their texts by a broadcast, more by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -183,16 +187,88 @@ def rare_shingles(texts: DataFrame, words: int, similarity: float) -> DataFrame:
         .filter("n > 1").select("key", "id")
 
 
-def remaining_pairs(members: DataFrame) -> DataFrame:
-    """(a, b): members outside their bucket's largest component with all of other components."""
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most")).select("key", "most.component")
-    marked = members.join(largest.withColumnRenamed("component", "main"), "key") \
-        .withColumn("apart", F.col("component") != F.col("main"))
-    apart = marked.filter("apart").select("key", F.col("id").alias("a"), F.col("component").alias("own"))
-    others = marked.select("key", F.col("id").alias("b"), "component", F.col("apart").alias("b_apart"))
-    return apart.join(others, "key").filter("own != component and (a < b or not b_apart)") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def fingerprints(texts: DataFrame, words: int) -> DataFrame:
+    """(id, level, prints): 32-bit hashes of each text's shingles, every 2^level-th of a large set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels, prints = [], []
+            for text in batch.column(1):
+                own = shingle_set(text.as_py(), words).astype(np.uint32)
+                levels.append(max(0, (len(own) - 1) // PRINTS).bit_length())
+                prints.append(own[own & np.uint32((1 << levels[-1]) - 1) == 0].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(levels, pa.int32()), pa.array(prints, pa.binary())],
+                names=["id", "level", "prints"])
+
+    return texts.mapInArrow(describe, f"id {texts.schema['id'].dataType.simpleString()}, level int, prints binary")
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of values that each left set shares with each right one."""
+    values = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(values), COLUMNS):
+        part = values[first:first + COLUMNS]
+        sides = []
+        for sets in (left, right):
+            flat = np.concatenate(sets)
+            at = np.minimum(np.searchsorted(part, flat), len(part) - 1)
+            hit = part[at] == flat
+            side = np.zeros((len(sets), len(part)), np.float32)
+            side[np.repeat(np.arange(len(sets)), [len(x) for x in sets])[hit], at[hit]] = 1
+            sides.append(side)
+        counts += sides[0] @ sides[1].T
+    return counts
+
+
+def alike(left: list[tuple], right: list[tuple], similarity: float) -> Iterator[tuple]:
+    """Ids of the (id, component, level, prints) on both sides that may reach the similarity.
+
+    Only members of different components count. Sets of different levels are thinned to the
+    higher one. The margin covers hash collisions and, for thinned sets, four standard errors.
+    """
+    for level in {row[2] for row in left + right}:
+        sides = [[(*row[:3], row[3][row[3] & np.uint32((1 << level) - 1) == 0]) for row in side if row[2] <= level]
+                 for side in (left, right)]
+        if not all(sides):
+            continue
+        common = common_counts(*([row[3] for row in side] for side in sides))
+        sizes = [np.array([len(row[3]) for row in side]) for side in sides]
+        union = sizes[0][:, None] + sizes[1] - common
+        margin = 4 * np.sqrt(similarity * (1 - similarity) * union) if level else 0
+        for a, b in np.argwhere(common + 1 + margin >= similarity * union):
+            one, other = sides[0][a], sides[1][b]
+            if one[1] != other[1] and level in (one[2], other[2]):
+                yield min(one[0], other[0]), max(one[0], other[0])
+
+
+def remaining_pairs(members: DataFrame, prints: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): members of a bucket in different components that may reach the similarity.
+
+    A bucket is cut into blocks of about BLOCK members, and each pair of blocks is one
+    matrix product in one task. So a large bucket is spread over many tasks, and only
+    pairs that are alike become rows.
+    """
+    kind = members.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(x.to_pylist() for x in batch.columns), strict=True))
+        for (_, low, high), group in groupby(rows, key=lambda row: row[:3]):
+            sides: dict[int, list[tuple]] = {low: [], high: []}
+            for row in group:
+                sides[row[3]].append((*row[4:7], np.frombuffer(row[7], np.uint32)))
+            if found := set(alike(sides[low], sides[high], similarity)):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], names=["a", "b"])
+
+    blocks = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return members.join(blocks, "key").select("key", "id", "component", block.alias("block"), other.alias("other")) \
+        .join(prints, "id") \
+        .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "block", "id", "component", "level", "prints") \
+        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high") \
+        .mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
 def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, id_col: str,
@@ -273,7 +349,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if turn == ROUNDS:
             rare = rare_shingles(texts_of(members, docs, id_col, text_col), words, similarity)
             members = stage(with_components(rare, found), "rare-shingles")
-        pairs = pivot_pairs(members, turn) if turn < ROUNDS else remaining_pairs(members)
+            prints = stage(fingerprints(texts_of(members, docs, id_col, text_col), words), "fingerprints")
+            pairs = stage(remaining_pairs(members, prints, similarity), "remaining-pairs")
+        else:
+            pairs = pivot_pairs(members, turn)
         new = stage(confirmed_links(pairs, classes, docs, id_col, text_col, words, similarity, bound), "links")
         links = links.unionByName(new) if links else new
         found = components(links)

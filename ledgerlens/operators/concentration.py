@@ -217,7 +217,11 @@ def lorenz_curve(df: DataFrame, value: str = "balance", by: Sequence[str] = (),
     Columns: ``by``, rn, n, cum_pop_share, cum_wealth_share (NULL when the
     total is 0), plus an origin row ``rn = 0`` per non-empty group.
     """
-    runs = value_runs(nonnegative(df, value), value, by, **rank_options)
+    return curve_from_runs(value_runs(nonnegative(df, value), value, by, **rank_options), value, by)
+
+
+def curve_from_runs(runs: DataFrame, value: str = "balance", by: Sequence[str] = ()) -> DataFrame:
+    """The Lorenz curve of already ranked runs of equal values."""
     rows = expand_runs(runs, "s", "c", "rn")
     x = F.col(value)
     cum = F.coalesce(F.col("wv_before"), F.lit(0)) + (F.col("rn") - F.col("s")) * x

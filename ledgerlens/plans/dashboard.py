@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import concentration as conc, segments
-from ledgerlens.operators.ranking import expand_runs, split_over_tiles
-from ledgerlens.functions.exprs import safe_ratio
+from ledgerlens.operators.ranking import split_over_tiles
 
 LONG_COLUMNS = ["section", "item", "metric", "value"]
 
@@ -33,26 +32,20 @@ def panels(metrics: DataFrame, sel: Mapping[str, Sequence[str]] | None) -> dict[
     segment = segments.segment_filter(metrics, sel).persist(StorageLevel.MEMORY_AND_DISK)
     runs = conc.value_runs(conc.nonnegative(segment)).persist(StorageLevel.MEMORY_AND_DISK)
     summary = conc.concentration_from_runs(runs)
-    points = expand_runs(runs, "s", "c", "rn")
-    cum = F.coalesce(F.col("wv_before"), F.lit(0)) + (F.col("rn") - F.col("s")) * F.col("balance")
-    lorenz = points.select(
-        F.col("rn").cast("long"), F.col("n").cast("long"),
-        (F.col("rn") / F.col("n")).alias("cum_pop_share"),
-        safe_ratio(cum, F.col("wv_total")).alias("cum_wealth_share"))
     mirrored = (runs.withColumn("_first", F.col("n") - F.col("s") - F.col("c") + 1)
                 .withColumn("_last", F.col("n") - F.col("s")))
     tiles = split_over_tiles(mirrored, "_first", "_last", "n", conc.DECILES)
     deciles = tiles.groupBy(F.col("tile").alias("decile")).agg(
         F.sum("overlap").alias("accounts"), F.min("balance").alias("min_balance"),
-        (F.sum(F.col("balance") * F.col("overlap")) / F.sum("overlap")).cast("double")
-        .alias("avg_balance"),
+        (F.sum(F.col("balance") * F.col("overlap")).cast(conc.BALANCE_SUM).cast("double")
+         / F.sum("overlap")).alias("avg_balance"),
         F.max("balance").alias("max_balance"),
         F.sum(F.col("balance") * F.col("overlap")).cast(conc.BALANCE_SUM).alias("total_balance"))
     return {
         "overview": segments.portfolio_overview(segment),
         "top_share": summary.select("total_balance", "top_10_balance", "top_10_share"),
         "gini": summary.select("gini"),
-        "lorenz": lorenz,
+        "lorenz": conc.curve_from_runs(runs),
         "risk_breakdown": segments.risk_breakdown(metrics, sel),
         "deciles": deciles,
         "flow_by_product": segments.flow_by_product(segment),

@@ -14,11 +14,16 @@ import time
 import uuid
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import warehouse_root
 
 _SAFE = re.compile(r"[^A-Za-z0-9_]")
+# End of the names of a partitioned table's versions.
+_VERSION = re.compile(r"__v\d{8}T\d{6}_[0-9a-f]{8}$", re.IGNORECASE)
+# Leads partition values that are blank or begin with it.
+_MARK = "="
 
 
 def table_name(*parts: str) -> str:
@@ -42,7 +47,8 @@ def publish_table(df: DataFrame, name: str, base: str | None = None,
     spark = df.sparkSession
     base = base or _plain(warehouse_root(spark))
     folder = _version_folder(base, name)
-    writer = df.write.mode("errorifexists").format(file_format)
+    laid_out = df.withColumns({c: _folder_value(F.col(c)) for c in _text_columns(df, partition_by)})
+    writer = laid_out.write.mode("errorifexists").format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
@@ -50,6 +56,15 @@ def publish_table(df: DataFrame, name: str, base: str | None = None,
     return spark.table(name)
 
 
+def _text_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    return [c for c in names if df.schema[c].dataType.typeName() == "string"]
+
+
+def _folder_value(value: Column) -> Column:
+    """A text as a partition folder keeps it: a leading mark tells a blank from NULL."""
+    return F.when((value == "") | value.startswith(_MARK), F.concat(F.lit(_MARK), value)).otherwise(value)
+
+
 def _point_table(spark: SparkSession, name: str, folder: str, df: DataFrame,
                  partition_by: Sequence[str], file_format: str) -> None:
     if partition_by:
@@ -58,7 +73,15 @@ def _point_table(spark: SparkSession, name: str, folder: str, df: DataFrame,
         # to the newest one.
         version = f"{name}__{os.path.basename(folder)}"
         _create_table(spark, version, folder, df, partition_by, file_format)
-        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{version}`")
+        texts = _text_columns(df, partition_by)
+        columns = ", ".join(
+            f"CASE WHEN startswith(`{c}`, '{_MARK}') THEN substring(`{c}`, 2) ELSE `{c}` END AS `{c}`"
+            if c in texts else f"`{c}`" for c in df.columns)
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM `{version}`")
+        for old in spark.sql(f"SHOW TABLES LIKE '{name}__v*'").collect():
+            if _VERSION.search(old.tableName) and old.tableName.lower() != version.lower():
+                # Only the catalog entry goes; the version's files stay.
+                spark.sql(f"DROP TABLE IF EXISTS `{old.tableName}`")
         return
     if spark.catalog.tableExists(name):
         if spark.table(name).dtypes != df.dtypes:

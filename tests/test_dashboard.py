@@ -20,9 +20,9 @@ def test_panels_match_operators(spark):
     assert p["gini"].first()["gini"] == conc.gini(segment).first()["gini"]
     cols = ["rn", "n", "cum_pop_share", "cum_wealth_share"]
     points = _rows(p["lorenz"], cols)
-    expected = _rows(conc.lorenz_curve(segment).where("rn > 0"), cols)
+    expected = _rows(conc.lorenz_curve(segment), cols)
     assert points == expected
-    dcols = ["decile", "accounts", "min_balance", "max_balance", "total_balance"]
+    dcols = ["decile", "accounts", "min_balance", "avg_balance", "max_balance", "total_balance"]
     assert _rows(p["deciles"], dcols) == _rows(conc.decile_profile(segment), dcols)
     assert _rows(p["flow_by_region"], ["region", "total_net_flow"]) == _rows(
         segments.flow_by_region(segment), ["region", "total_net_flow"])

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 import uuid
 from decimal import Decimal
 
@@ -54,7 +55,7 @@ def test_publish_replaces_and_partitions(spark):
     assert spark.table(name + "_p").count() == 2
     filtered = spark.table(name + "_p").where(F.col("region") == "Øster Vale")
     plan = filtered._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(region" in plan
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^\]]*region", plan)
     assert filtered.count() == 1
 
 
@@ -114,3 +115,14 @@ def test_republishing_replaces_the_columns(spark):
     name = f"columns_{uuid.uuid4().hex[:8]}"
     publish_table(spark.sql("SELECT 1 AS id, 2 AS a"), name)
     assert publish_table(spark.sql("SELECT 1 AS id, 'x' AS b"), name).collect() == [(1, "x")]
+
+
+def test_partitions_tell_blank_from_null_and_keep_one_version(spark):
+    rows = [(1, ""), (2, None), (3, "=x"), (4, "x"), (5, "=")]
+    df = spark.createDataFrame(rows, "id long, region string")
+    name = f"blank_{uuid.uuid4().hex[:8]}"
+    publish_table(df, name, partition_by=["region"])
+    table = publish_table(df, name, partition_by=["region"])
+    assert sorted(map(tuple, table.select("id", "region").collect())) == rows
+    assert [r.id for r in table.where("region = ''").collect()] == [1]
+    assert spark.sql(f"SHOW TABLES LIKE '{name}__v*'").count() == 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,28 +26,47 @@ DISCOUNT = 0.75
 #: A text is rejected above its language's mean cross-entropy by this many standard
 #: deviations and this share of the way to random letters.
 REJECT_AT, REJECT_SHARE = 6.0, 0.25
-#: Characters that one step of the scoring covers.
+#: Characters scored together, and values held for them.
 STEP = 1 << 20
 SPACE = 32
 UNKNOWN = "und"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def letters_only(text: str) -> np.ndarray:
-    """Code points of a lower-cased text with every run of other characters as one space.
+@cache
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(x).isalpha() for x in range(0x110000)])
 
-    A text without letters gives an empty array; others start and end with a space.
+
+def letters_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the lower-cased texts behind one another, and how many each text has.
+
+    Every run of other characters is one space, and texts start and end with a space. A
+    text without letters is a single space.
     """
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    kinds = np.unique(codes)
-    is_letter = np.isin(codes, kinds[[chr(x).isalpha() for x in kinds.tolist()]])
-    if not is_letter.any():
-        return np.zeros(0, np.uint32)
+    padded = [f" {(text or '').lower()} " for text in texts]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), np.uint32)
+    sizes = np.array([len(x) for x in padded], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    is_letter = letters()[codes]
     keep = is_letter.copy()
     keep[1:] |= is_letter[:-1]
-    keep[0] = True
-    codes = np.where(is_letter, codes, SPACE)[keep]
-    return codes[1:] if codes[1] == SPACE else codes
+    keep[starts] = True
+    return np.where(is_letter, codes, np.uint32(SPACE))[keep], np.add.reduceat(keep, starts, dtype=np.int64)
+
+
+def groups_of(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in lists of about STEP characters; a longer text is a list of its own."""
+    group, size = [], 0
+    for text in texts.to_pylist():
+        group.append(text)
+        size += len(text or "")
+        if size >= STEP:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -57,22 +77,43 @@ def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
+class HashArray:
+    """Rows of values under sorted hashes; a directory of leading bits tells where to look."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        hashes = self.spread(hashes)
+        order = np.argsort(hashes)
+        self.hashes, self.values = hashes[order], values[order]
+        bits = (len(hashes) * 4).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    @staticmethod
+    def spread(hashes: np.ndarray) -> np.ndarray:
+        return (hashes ^ hashes >> np.uint64(32)) * MIX
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row of each hash, and whether it is there."""
+        wanted, last = self.spread(hashes), len(self.hashes) - 1
+        at = np.minimum(self.starts[(wanted >> self.shift).astype(np.int64)], last)
+        before = np.flatnonzero(self.hashes[at] < wanted)
+        while len(before := before[at[before] < last]):
+            at[before] += 1
+            before = before[self.hashes[at[before]] < wanted[before]]
+        return at, self.hashes[at] == wanted
+
+
 @dataclass
 class LanguageModels:
-    """For each order: sorted hashes and a row of log probabilities (or backoff weights)."""
+    """For each order: log probabilities of runs, and backoff weights of contexts, by language."""
 
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
+    grams: list[HashArray]
+    contexts: list[HashArray]
     unseen: float
     mean: np.ndarray | None = None
     spread: np.ndarray | None = None
 
-    @staticmethod
-    def find(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
-        return at, table[0][at] == wanted
-
     def log_probabilities(self, codes: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
         """Log probability of the characters at some places, for each language."""
         found = np.full((len(at), len(self.languages)), self.unseen)
@@ -81,8 +122,8 @@ class LanguageModels:
         hashes = np.full(len(at), order, np.uint64)
         for k in range(order):
             hashes = (hashes ^ hashes >> np.uint64(32)) * MIX + codes[at - order + 1 + k]
-        rows, hit = self.find(self.grams[order - 1], hashes)
-        found[hit] = self.grams[order - 1][1][rows[hit]]
+        rows, hit = self.grams[order - 1].find(hashes)
+        found[hit] = self.grams[order - 1].values[rows[hit]]
         miss = np.flatnonzero(~hit)
         if len(miss):
             found[miss] = self.log_probabilities(codes, at[miss], order - 1)
@@ -90,30 +131,30 @@ class LanguageModels:
                 before = np.full(len(miss), order - 1, np.uint64)
                 for k in range(order - 1):
                     before = (before ^ before >> np.uint64(32)) * MIX + codes[at[miss] - order + 1 + k]
-                rows, hit = self.find(self.contexts[order - 1], before)
-                found[miss[hit]] += self.contexts[order - 1][1][rows[hit]]
+                rows, hit = self.contexts[order - 1].find(before)
+                found[miss[hit]] += self.contexts[order - 1].values[rows[hit]]
         return found
 
-    def cross_entropies(self, text: str | None) -> tuple[np.ndarray, int]:
-        """Mean negative log probability per character for each language, and the characters."""
-        codes = letters_only(text or "")
-        total, count = np.zeros(len(self.languages)), 0
-        for start in range(0, len(codes), STEP):
-            part = codes[max(0, start - ORDER + 1):start + STEP]
-            hashes = gram_hashes(part, ORDER)
-            rows, hit = self.find(self.grams[-1], hashes)
-            values = np.bincount(rows[hit], minlength=len(self.grams[-1][0])) if len(hashes) > 50_000 else None
-            total -= values @ self.grams[-1][1] if values is not None else self.grams[-1][1][rows[hit]].sum(axis=0)
-            miss = np.flatnonzero(~hit) + ORDER - 1
-            if len(miss):
-                total -= self.log_probabilities(part, miss, ORDER).sum(axis=0)
-            count += len(hashes)
-            if not start:
-                first = np.arange(1, min(ORDER - 1, len(part)))
-                for k in first.tolist():
-                    total -= self.log_probabilities(part, np.array([k]), k + 1)[0]
-                count += len(first)
-        return total / max(count, 1), count
+    def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Mean negative log probability per character of each text and language, and the characters."""
+        codes, sizes = letters_of(texts)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        place = np.arange(len(codes)) - (np.cumsum(sizes) - sizes)[owner]
+        padded = np.concatenate([np.zeros(ORDER - 1, np.uint32), codes])
+        total, step = np.zeros((len(texts), len(self.languages))), max(1, STEP // len(self.languages))
+        for start in range(0, len(codes), step):
+            part = slice(start, start + step)
+            rows, hit = self.grams[-1].find(gram_hashes(padded[start:start + step + ORDER - 1], ORDER))
+            # The first characters of a text have shorter contexts; its opening space is given.
+            hit &= place[part] >= ORDER - 1
+            values = np.where(hit[:, None], self.grams[-1].values[rows], 0)
+            orders = np.where(hit, 0, np.minimum(place[part] + 1, ORDER))
+            for order in range(2, ORDER + 1):
+                at = np.flatnonzero(orders == order)
+                values[at] = self.log_probabilities(codes, at + start, order)
+            first = np.flatnonzero(np.diff(owner[part], prepend=-1))
+            total[owner[part][first]] -= np.add.reduceat(values, first, axis=0)
+        return total / np.maximum(sizes - 1, 1)[:, None], sizes - 1
 
 
 def fit_models(counts: pd.DataFrame) -> LanguageModels:
@@ -143,8 +184,7 @@ def fit_models(counts: pd.DataFrame) -> LanguageModels:
             size = order if table is grams else order - 1
             hashes = np.array([gram_hashes(np.frombuffer(x.encode("utf-32-le"), np.uint32), size)[0]
                                if size else 0 for x in values.index], np.uint64)
-            rank = np.argsort(hashes)
-            table.append((hashes[rank], np.log(values.to_numpy()[rank])))
+            table.append(HashArray(hashes, np.log(values.to_numpy())))
     return LanguageModels(languages, grams, contexts, -np.log(alphabet))
 
 
@@ -168,7 +208,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             frame = batch.to_pandas()
             for lang, texts in frame.groupby("lang").text:
-                codes = [x for x in map(letters_only, texts) if len(x) >= ORDER]
+                codes, sizes = letters_of(texts.tolist())
+                codes = [x for x in np.split(codes, np.cumsum(sizes)[:-1]) if len(x) >= ORDER]
                 if codes:
                     runs = np.concatenate([np.lib.stride_tricks.sliding_window_view(x, ORDER) for x in codes])
                     keys, n = np.unique(np.ascontiguousarray(runs).view(f"V{4 * ORDER}"), return_counts=True)
@@ -184,24 +225,28 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = shared.value
         for batch in batches:
-            rows = [(lang.as_py(), *shared.value.cross_entropies(text.as_py()))
-                    for lang, text in zip(*batch.columns, strict=True)]
-            rows = [(lang, values[shared.value.languages.index(lang)], n) for lang, values, n in rows
-                    if n and lang in shared.value.languages]
-            yield pa.RecordBatch.from_pydict(dict(zip(("lang", "bits", "n"), zip(*rows, strict=True), strict=True))
-                                             if rows else {"lang": pa.array([], pa.string()), "bits": pa.array([], pa.float64()),
-                                                           "n": pa.array([], pa.int64())})
+            langs = batch.column(0).to_pylist()
+            for texts in groups_of(batch.column(1)):
+                own, langs = langs[:len(texts)], langs[len(texts):]
+                values, n = models.cross_entropies(texts)
+                rows = [k for k, lang in enumerate(own) if n[k] and lang in models.languages]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([own[k] for k in rows], pa.string()),
+                     pa.array([values[k, models.languages.index(own[k])] for k in rows], pa.float64()),
+                     pa.array(n[rows], pa.int64())], names=["lang", "bits", "n"])
 
     # Short texts vary more: the spread is that of one character, and a text's is its share.
-    measured = sample.mapInArrow(measure, "lang string, bits double, n long")
-    middle = {row.lang: row.middle for row in measured.groupBy("lang")
-              .agg((F.sum(F.col("bits") * F.col("n")) / F.sum("n")).alias("middle")).collect()}
+    bits, n = F.col("bits"), F.col("n")
+    measured = {row.lang: row for row in sample.mapInArrow(measure, "lang string, bits double, n long").groupBy("lang")
+                .agg(F.count(n).alias("texts"), F.sum(n).alias("n"), F.sum(bits * n).alias("once"),
+                     F.sum(bits * bits * n).alias("squared")).collect()}
+    middle = {lang: row.once / row.n for lang, row in measured.items()}
     models.mean = np.array([middle.get(x, models.unseen) for x in models.languages])
-    means = F.element_at(F.create_map(*(F.lit(x) for pair in middle.items() for x in pair)), F.col("lang"))
-    spread = {row.lang: row.spread for row in measured.groupBy("lang")
-              .agg(F.sqrt(F.avg((F.col("bits") - means) ** 2 * F.col("n"))).alias("spread")).collect()}
-    models.spread = np.array([spread.get(x, 1.0) for x in models.languages])
+    models.spread = np.array([
+        max(0.0, (measured[x].squared - middle[x] * measured[x].once) / measured[x].texts) ** 0.5
+        if x in middle else 1.0 for x in models.languages])
     return models
 
 
@@ -217,20 +262,22 @@ def identify(docs: DataFrame, models: LanguageModels | None, id_col: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kind = docs.schema[id_col].dataType.simpleString()
 
+    def judge(texts: list[str | None], models: LanguageModels | None) -> Iterator[tuple[str, float, bool]]:
+        if not models:
+            yield from [(UNKNOWN, 0.0, False)] * len(texts)
+            return
+        limits = models.mean + REJECT_SHARE * (-models.unseen - models.mean)
+        for values, n in zip(*models.cross_entropies(texts), strict=True):
+            best = int(values.argmin())
+            if n:
+                yield (models.languages[best], float(1 / np.exp(10 * (values[best] - values)).sum()),
+                       bool(values[best] <= limits[best] + REJECT_AT * models.spread[best] / np.sqrt(n)))
+            else:
+                yield UNKNOWN, 0.0, False
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                values, n = models.cross_entropies(text.as_py()) if models else (None, 0)
-                if not n:
-                    rows.append((UNKNOWN, 0.0, False))
-                    continue
-                best = int(values.argmin())
-                limit = models.mean[best] + REJECT_AT * models.spread[best] / np.sqrt(n) \
-                    + REJECT_SHARE * (-models.unseen - models.mean[best])
-                rows.append((models.languages[best], float(1 / np.exp(10 * (values[best] - values)).sum()),
-                             bool(values[best] <= limit)))
+            rows = [row for texts in groups_of(batch.column(1)) for row in judge(texts, shared.value)]
             columns = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x, t) for x, t in

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,6 +83,12 @@ def fold(x: Column) -> Column:
     return F.lower(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
 
 
+def fold_ascii(x: Column) -> Column:
+    """A string without surrounding white space and with A-Z, no other letters, lower-cased."""
+    return F.translate(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""), string.ascii_uppercase,
+                       string.ascii_lowercase)
+
+
 def decile_label(d: Column) -> Column:
     """'D1' .. 'D10' labels of decile numbers."""
     return F.when(d.isNull(), F.lit(MISSING)).otherwise(F.concat(F.lit("D"), d.cast("string")))

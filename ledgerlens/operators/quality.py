@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.exprs import fold_ascii
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose column is NULL."""
@@ -190,7 +192,55 @@ def quality_report(spark: SparkSession, models: Mapping[str, DataFrame],
                     (F.col("failures") == 0).alias("passed")))
 
 
-def quarantine(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def repair_spellings(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Rows with listed values restored, and ``repaired_columns``: the changed columns' names.
+
+    A value outside its column's accepted list that equals exactly one listed value, but
+    for the case of A-Z and surrounding white space, becomes that value. All else stays.
+    """
+    listed: dict[str, list[str]] = {}
+    for rule in rules:
+        if rule.check_kind == "accepted_values":
+            listed.setdefault(rule.columns[0], []).extend(rule.accepted_values)
+    repaired = {}
+    for column, values in sorted(listed.items()):
+        value, values = F.col(column), sorted(set(values))
+        alike = F.array_compact(F.array(*[
+            F.when(fold_ascii(value) == fold_ascii(F.lit(v)), F.lit(v)) for v in values]))
+        repaired[column] = F.when(~value.isin(values) & (F.size(alike) == 1), F.get(alike, F.lit(0)))
+    names = [F.when(new.isNotNull(), F.lit(column)) for column, new in repaired.items()]
+    changed = F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+    return rows.withColumn("repaired_columns", changed).withColumns(
+        {column: F.coalesce(new, F.col(column)) for column, new in repaired.items()})
+
+
+def column_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+    """One row per group and column: rows, NULLs, distinct values; range and mean of numbers.
+
+    Rows are first counted per value, so a value that fills a whole group is combined
+    before the shuffle, and all columns share one pass. Texts are told apart by their
+    SHA-256, which keeps long ones out of the shuffle.
+    """
+    def entry(column: str) -> Column:
+        number = isinstance(rows.schema[column].dataType, T.NumericType)
+        value = F.col(column)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            (value.cast("string") if number else F.sha2(value, 256)).alias("key"),
+            (value if number else F.lit(None)).cast("decimal(38,6)").alias("number"))
+
+    values = rows.select(by, F.explode(F.array(*map(entry, columns))).alias("x")).select(by, "x.*")
+    counted = values.groupBy(by, "column_name", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("number").alias("total"), F.min("number").alias("number"))
+    known = F.sum(F.when(F.col("key").isNotNull(), F.col("n")))
+    return counted.groupBy(by, "column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.count("key").alias("n_distinct"), F.min("number").cast("double").alias("min_value"),
+        F.max("number").cast("double").alias("max_value"),
+        F.try_divide(F.sum("total").cast("double"), known.cast("double")).alias("mean_value"))
+
+
+def quarantine(rows: DataFrame,rules: Sequence[Rule], keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows into (valid, quarantined) by the row-level rules.
 
     Quarantined rows carry ``failed_rules``: the ids of the rules they break,

@@ -21,11 +21,13 @@ from ledgerlens.plans import models as m
 from ledgerlens.plans.book import Book
 from ledgerlens.sources import landing
 from ledgerlens.sources.publish import publish_table, table_name
-from ledgerlens.sources.schema import STAGED_COLUMNS
+from ledgerlens.sources.schema import RAW_COLUMNS, STAGED_COLUMNS
 
 METRICS_COLUMNS = m.SPINE_COLUMNS + ["net_flow", "loan_to_income", "loan_to_balance",
                                      "investment_to_balance"]
 STAGED = [s for s, _, _ in STAGED_COLUMNS]
+# What a quarantined row is traced by.
+LINE_KEYS = ["source_file", "line_no", "customer_id", "account_id"]
 
 # An example dashboard view used by the single-segment jobs.
 EXAMPLE_SELECTION = {
@@ -199,13 +201,44 @@ def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
     """Split the book by row-level staging rules; publish both parts."""
     b = _book(spark, base)
     rules = [r for r in quality.rules_from_table(b.rules) if r.model == "staged_accounts"]
-    rows = landing.stage(b.book, keep=("source_file", "line_no",
-                                       "account_activity_customer_id")) \
-        .withColumnRenamed("account_activity_customer_id", "account_customer_id")
-    valid, bad = quality.quarantine(rows, rules, ["source_file", "line_no", "customer_id",
-                                                  "account_id"])
+    rows = _traced_rows(b).persist(StorageLevel.MEMORY_AND_DISK)
+    valid, bad = quality.quarantine(rows, rules, LINE_KEYS)
     publish_table(valid, table_name("valid_records", b.tag()))
-    return publish_table(bad, table_name("quarantined_records", b.tag()))
+    table = publish_table(bad, table_name("quarantined_records", b.tag()))
+    rows.unpersist()
+    return table
+
+
+def _traced_rows(b: Book) -> DataFrame:
+    """The staged book with each row's file and line, and both customer ids."""
+    return landing.stage(b.book, keep=("source_file", "line_no", "account_activity_customer_id")) \
+        .withColumnRenamed("account_activity_customer_id", "account_customer_id")
+
+
+def clean_book(spark: SparkSession, base: str) -> DataFrame:
+    """The book that models can rely on: enum spellings repaired, rows that break a rule left out.
+
+    Publishes the clean rows, and the others with the rules they break as a quarantine table.
+    """
+    b = _book(spark, base)
+    rules = [r for r in quality.rules_from_table(b.rules) if r.model == "staged_accounts"]
+    rows = quality.repair_spellings(_traced_rows(b), rules).persist(StorageLevel.MEMORY_AND_DISK)
+    valid, bad = quality.quarantine(rows, rules, LINE_KEYS)
+    publish_table(bad, table_name("clean_book_quarantine", b.tag()))
+    table = publish_table(valid.select("source_file", "line_no", *STAGED, "repaired_columns"),
+                          table_name("clean_book", b.tag()))
+    rows.unpersist()
+    return table
+
+
+def profile_extracts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, NULLs, distinct values and ranges of every column of every extract file.
+
+    A shifted or broken extract stands out before it reaches the book. Lines that arrived
+    more than once count once.
+    """
+    lines = landing.distinct_lines(_book(spark, base).records)
+    return quality.column_profile(lines, "source_file", [name for name, _ in RAW_COLUMNS])
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:

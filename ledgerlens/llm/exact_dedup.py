@@ -112,7 +112,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                              names=["id", "digest", "maybe"])
 
     kind = digests.schema["id"].dataType.simpleString()
-    tested = digests.mapInArrow(test, f"id {kind}, digest binary, maybe boolean")
+    # Written once, as three branches read it; they then need no Python workers beside their joins.
+    tested = stage(digests.mapInArrow(test, f"id {kind}, digest binary, maybe boolean"), "tested-digests")
     maybe = tested.filter("maybe").select("id", "digest")
     groups = maybe.groupBy("digest").agg(F.max("id").alias("keep_id"),
                                          F.count(F.lit(1)).alias("group_size"))

@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree: elements that have the same path of tags,
 classes and ids are one node. A node whose content and layout hardly differ between pages
 belongs to the site, not to the page; its importance is low, and the branch is removed
-from every page. Elements that say what they are (navigation, footers, adverts, forms,
+from every page. Near copies of a page count as one page, and what lies inside an article or
+main element is never judged this way. Elements that say what they are (navigation, footers, adverts, forms,
 comments and so on) are removed everywhere, also on hosts with too few pages to judge.
 """
 
@@ -13,11 +14,13 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.near_dup import components, shingle_set, signature
 from ledgerlens.llm.shared import stage
 
 #: Importance (0 to 1) below which a branch is removed, the weight of content against
@@ -26,9 +29,15 @@ MIN_IMPORTANCE, CONTENT_WEIGHT, MIN_PAGES = 0.5, 0.9, 8
 #: Template branches of up to this many (16 bytes each) are broadcast to the pages.
 BROADCAST_BRANCHES = 1_000_000
 
+#: Words in a shingle of a page's text. Pages are near copies if one of their signatures' bands of four
+#: symbols agrees: almost surely so when they share four fifths of their text.
+SHINGLE = 3
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
+#: Elements that hold main text by their meaning.
+MAIN = frozenset(("article", "main"))
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup td th time tt u var wbr".split())
 #: Elements that never hold main text. A header inside the article holds its headline.
@@ -47,12 +56,15 @@ PRIME = (1 << 61) - 1
 
 
 def read_page(html: str, removed: frozenset[int] = frozenset()) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """Text blocks of a page outside removed branches, and its (node, content, layout) features."""
+    """Text blocks of a page outside removed branches, and its (node, content, layout) features.
+
+    Nodes in an article or main element have no features, and are in no removed branch.
+    """
     blocks: list[str] = []
     sums, nodes = [0], []
     text: list[str] = []
-    # Open elements: tag, node, whether inside a removed branch, first block, layout so far.
-    stack: list[list] = [["", 0, False, 0, 0]]
+    # Open elements: tag, node, whether inside a removed branch, first block, layout so far, whether in main text.
+    stack: list[list] = [["", 0, False, 0, 0, False]]
 
     def flush() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -65,8 +77,8 @@ def read_page(html: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
         if any(x[0] not in INLINE for x in stack[depth:]):
             flush()
         while len(stack) > depth:
-            tag, node, gone, first, layout = stack.pop()
-            if not gone and tag not in INLINE and len(blocks) > first:
+            tag, node, gone, first, layout, inside = stack.pop()
+            if not gone and not inside and tag not in INLINE and len(blocks) > first:
                 content = (sums[-1] - sums[first] * pow(1_000_003, len(blocks) - first, PRIME)) % PRIME
                 nodes.append((node, content, layout))
 
@@ -106,15 +118,15 @@ def read_page(html: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
         node = xxhash.xxh3_64_intdigest(f"{tag}.{names.get('class', '')}#{names.get('id', '')}", above[1]) >> 1
         if tag not in INLINE:
             above[4] = (above[4] * 31 + node) % PRIME
-        main = tag in ("article", "main", "body", "html")
-        gone = above[2] or tag in OUTSIDE or node in removed or "hidden" in names \
-            or not main and any(PART.search(names.get(x, "")) for x in ("class", "id", "role")) \
-            or tag == "header" and not any(x[0] in ("article", "main") for x in stack)
+        inside = above[5] or tag in MAIN
+        gone = above[2] or tag in OUTSIDE or not inside and node in removed or "hidden" in names \
+            or tag not in MAIN | {"body", "html"} and any(PART.search(names.get(x, "")) for x in ("class", "id", "role")) \
+            or tag == "header" and not inside
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         else:
-            stack.append([tag, node, gone, len(blocks), 0])
+            stack.append([tag, node, gone, len(blocks), 0, inside])
     close(1)
     flush()
     return blocks, nodes
@@ -127,41 +139,65 @@ def host_of(url: Column) -> Column:
 
 
 def style_features(pages: DataFrame) -> DataFrame:
-    """(host, node, content, layout, lead): the elements of every page (host, html).
+    """(host, node, content, layout, page, bands): the elements of every page (host, html).
 
-    `lead` stands for the page by its longest block, so that copies of a page count once.
+    `page` is a hash of the host and the page's text. One row of each page also has the
+    bands of its text's MinHash signature.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places = [], []
-            for k, html in enumerate(batch.column(1)):
+            rows, places, bands = [], [], []
+            for k, (host, html) in enumerate(zip(batch.column(0), batch.column(1), strict=True)):
                 blocks, nodes = read_page(html.as_py() or "")
-                lead = xxhash.xxh3_64_intdigest(max(blocks, key=len)) >> 1 if blocks else 0
-                rows += [(*x, lead) for x in set(nodes)]
-                places += [k] * (len(rows) - len(places))
+                if nodes:
+                    text = "\n".join(blocks)
+                    page = xxhash.xxh3_64_intdigest(f"{host}\n{text}") >> 1
+                    own = {(*x, page) for x in nodes}
+                    rows += own
+                    places += [k] * len(own)
+                    bands += [signature(shingle_set(text, SHINGLE)).view(np.int64)] + [None] * (len(own) - 1)
             columns = zip(*rows, strict=True) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(places, pa.int64())), *(pa.array(x, pa.int64()) for x in columns)],
-                names=["host", "node", "content", "layout", "lead"])
+                [batch.column(0).take(pa.array(places, pa.int64())), *(pa.array(x, pa.int64()) for x in columns),
+                 pa.array(bands, pa.list_(pa.int64()))],
+                names=["host", "node", "content", "layout", "page", "bands"])
 
     return pages.select("host", "html").mapInArrow(
-        features, "host string, node long, content long, layout long, lead long")
+        features, "host string, node long, content long, layout long, page long, bands array<long>")
+
+
+def near_copies(features: DataFrame) -> DataFrame:
+    """(page, copy_of): pages with near copies on their host, and the page that stands for them."""
+    banded = features.filter("bands is not null").select("host", "page", F.posexplode("bands").alias("no", "band")) \
+        .select(F.xxhash64("host", "no", "band").alias("key"), "page")
+    shared = banded.groupBy("key").agg(F.min("page").alias("first"), F.max("page").alias("last")).filter("first < last")
+    links = stage(banded.join(shared, "key").select(F.col("first").alias("a"), F.col("page").alias("b")).distinct(),
+                  "page-links")
+    return components(links).select(F.col("id").alias("page"), F.col("component").alias("copy_of"))
 
 
-def branch_importance(features: DataFrame) -> DataFrame:
-    """(host, node, pages, importance): entropy of a node's contents and layouts over pages.
+def branch_importance(features: DataFrame, copies: DataFrame) -> DataFrame:
+    """(host, node, pages, importance): how much a node's contents and layouts are the page's own.
 
-    Both are normalised: 0 if all pages agree, 1 if all differ.
+    0 if all pages agree, 1 if each page has something there that no other page has. A page
+    is judged by its rarest content at the node: the share of the other pages that have it
+    too. That share depends neither on the number of pages nor on that of near copies, which
+    count as one page. Its root is averaged, so that a few variants of a template still
+    count as one.
     """
-    def entropy(column: str) -> DataFrame:
-        counts = features.select("host", "node", column, "lead").distinct() \
-            .groupBy("host", "node", column).agg(F.count(F.lit(1)).alias("n"))
-        total, bits = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-        return counts.groupBy("host", "node").agg(
-            total.alias(f"{column}_pages"),
-            F.when(total > 1, 1 - bits / (total * F.log(total))).otherwise(1.0).alias(column))
-
-    return entropy("content").join(entropy("layout"), ["host", "node"]).select(
+    single = features.join(copies, "page", "left").withColumn("page", F.coalesce("copy_of", "page"))
+
+    def difference(column: str) -> DataFrame:
+        held = single.select("host", "node", column, "page").distinct()
+        shared = held.groupBy("host", "node", column).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        rarest = held.join(shared, ["host", "node", column], "left").groupBy("host", "node", "page") \
+            .agg(F.min(F.coalesce("n", F.lit(1))).alias("n"))
+        pages = F.count(F.lit(1))
+        return rarest.groupBy("host", "node").agg(
+            pages.alias(f"{column}_pages"),
+            F.when(pages > 1, 1 - F.avg(F.sqrt(F.col("n") - 1)) / F.sqrt(pages - 1)).otherwise(1.0).alias(column))
+
+    return difference("content").join(difference("layout"), ["host", "node"]).select(
         "host", "node", F.col("content_pages").alias("pages"),
         (CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * F.col("layout")).alias("importance"))
 
@@ -178,7 +214,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     pages = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"),
                          F.col(html_col).cast("string").alias("html"))
     features = stage(style_features(pages), "style-features")
-    templates = stage(branch_importance(features).filter(
+    templates = stage(branch_importance(features, near_copies(features)).filter(
         (F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE)).select("host", "node"), "template-branches")
     by_host = templates.groupBy("host").agg(F.collect_list("node").alias("removed"))
     if templates.count() <= BROADCAST_BRANCHES:

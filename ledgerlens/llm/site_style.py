@@ -42,13 +42,18 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "span strike strong sub sup td th time tt u var wbr".split())
 #: Elements that never hold main text. A header inside the article holds its headline.
 OUTSIDE = RAW | frozenset("head nav footer aside form button select svg canvas object dialog menu".split())
-#: Words in a class, id or role that name such a part.
-PART = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|menu|nav|navbar|navigation|"
-                  r"breadcrumbs?|footer|masthead|cookies?|consent|notices?|alert|popup|modal|dialog|newsletter|subscribe|"
-                  r"subscription|share|sharing|social|related|recommended|widget|comments?|disqus|respond|replies|"
-                  r"complementary|contentinfo|search|login|signup|pagination|pager|toolbar)(?=$|[\s_-])", re.I)
+#: Names that a class, id or role gives to such a part, and to lists whose entries may be articles of their own.
+LISTS = r"related|recommended|comments?|disqus|respond|replies"
+NAMES = (r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|"
+         r"cookies?|consent|notices?|alert|popup|modal|dialog|newsletter|subscribe|subscription|share|sharing|social|widget|"
+         r"complementary|contentinfo|search|login|signup|pagination|pager|toolbar|" + LISTS)
+#: A name counts as a whole, or with words that tell its place or form: site-footer and nav-list, but not has-sidebar.
+WHOLE = (r"(?<!\S)(?:(?:site|page|main|global|top|bottom|primary|secondary|header|mobile|post|user|{0})[_-])*(?:{0})"
+         r"(?:[_-](?:lists?|links?|items?|posts?|bar|box|buttons?|area|section|container|wrapper|inner|slot|unit|form|\d+|{0}))*(?!\S)")
+PART, LIST = (re.compile(WHOLE.format(x), re.I) for x in (NAMES, LISTS))
 NAMED = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
+MAIN_TAG = re.compile(r"<(?:article|main)\b", re.I)
 #: An open element of the first set ends where one of the second begins.
 ENDS = [({"p"}, None), ({"li"}, {"li"}), ({"dt", "dd"}, {"dt", "dd"}), ({"tr"}, {"tr"}), ({"td", "th"}, {"td", "th", "tr"}),
         ({"option"}, {"option"})]
@@ -58,13 +63,17 @@ PRIME = (1 << 61) - 1
 def read_page(html: str, removed: frozenset[int] = frozenset()) -> tuple[list[str], list[tuple[int, int, int]]]:
     """Text blocks of a page outside removed branches, and its (node, content, layout) features.
 
-    Nodes in an article or main element have no features, and are in no removed branch.
+    Nodes that hold an article or main element, or lie in one, have no features and are in no removed
+    branch. Nor is an element removed for its name if it holds one, except lists behind the first article.
     """
     blocks: list[str] = []
     sums, nodes = [0], []
     text: list[str] = []
-    # Open elements: tag, node, whether inside a removed branch, first block, layout so far, whether in main text.
-    stack: list[list] = [["", 0, False, 0, 0, False]]
+    # Open elements: tag, node, whether inside a removed branch, first block, layout so far, whether in main text,
+    # whether it holds main text, and the state to go back to if it must and doesn't.
+    stack: list[list] = [["", 0, False, 0, 0, False, False, None]]
+    last_main = max((x.start() for x in MAIN_TAG.finditer(html)), default=-1)
+    article_seen = False
 
     def flush() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -74,11 +83,14 @@ def read_page(html: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
             sums.append((sums[-1] * 1_000_003 + xxhash.xxh3_64_intdigest(block)) % PRIME)
 
     def close(depth: int) -> None:
-        if any(x[0] not in INLINE for x in stack[depth:]):
-            flush()
         while len(stack) > depth:
-            tag, node, gone, first, layout, inside = stack.pop()
-            if not gone and not inside and tag not in INLINE and len(blocks) > first:
+            if stack[-1][0] not in INLINE:
+                flush()
+            tag, node, gone, first, layout, inside, holds, before = stack.pop()
+            if before and not holds:
+                del blocks[first:], sums[first + 1:], nodes[before[0]:]
+                text[:] = before[1]
+            elif not gone and not inside and not holds and tag not in INLINE and len(blocks) > first:
                 content = (sums[-1] - sums[first] * pow(1_000_003, len(blocks) - first, PRIME)) % PRIME
                 nodes.append((node, content, layout))
 
@@ -119,14 +131,21 @@ def read_page(html: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
         if tag not in INLINE:
             above[4] = (above[4] * 31 + node) % PRIME
         inside = above[5] or tag in MAIN
-        gone = above[2] or tag in OUTSIDE or not inside and node in removed or "hidden" in names \
-            or tag not in MAIN | {"body", "html"} and any(PART.search(names.get(x, "")) for x in ("class", "id", "role")) \
-            or tag == "header" and not inside
+        named = [names.get(x, "") for x in ("class", "id", "role")] if tag not in MAIN | {"body", "html"} else []
+        gone = above[2] or tag in OUTSIDE and tag != "form" or article_seen and any(map(LIST.search, named))
+        doubtful = not gone and (tag == "form" or "hidden" in names or not inside and (node in removed or tag == "header")
+                                 or any(map(PART.search, named)))
+        if doubtful and last_main < at:
+            gone, doubtful = True, False
+        if tag in MAIN and not gone:
+            article_seen = article_seen or tag == "article"
+            for x in stack:
+                x[6] = True
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         else:
-            stack.append([tag, node, gone, len(blocks), 0, inside])
+            stack.append([tag, node, gone, len(blocks), 0, inside, False, (len(nodes), text[:]) if doubtful else None])
     close(1)
     flush()
     return blocks, nodes

@@ -25,9 +25,8 @@ PATTERNS = {
 }
 MIN_ASSIGNED = 6
 RANDOM = "random"
-#: Runs that the Markov models judge. A run needs a digit, as random strings of this
-#: length all but surely have one.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,60}[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Runs that the Markov models judge.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Log-likelihood ratio from which a run is reported (natural log).
 MIN_RATIO = 8.0
 #: Documents that give labelled samples, about.
@@ -82,7 +81,8 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def pair_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random to ordinary, of every pair of printable characters.
 
-    Unseen pairs are smoothed by one count in each model. Null values are passed over.
+    Unseen pairs are smoothed by one count in each model. A pair of punctuation marks that
+    neither has seen tells nothing, so that ruled lines are no secrets. Null values are passed over.
     """
     pairs = samples.filter("length(value) > 1").select("random", "value").select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("value") - 1), lambda k: F.substr("value", k, F.lit(2)))).alias("pair"))
@@ -95,8 +95,12 @@ def pair_ratios(samples: DataFrame) -> list[float]:
     def log_chance(random: bool, a: str, b: str) -> float:
         return math.log((counts.get((random, a + b), 0) + 1) / (before.get((random, a), 0) + LETTERS))
 
+    def ratio(a: str, b: str) -> float:
+        seen = a.isalnum() or b.isalnum() or (True, a + b) in counts or (False, a + b) in counts
+        return log_chance(True, a, b) - log_chance(False, a, b) if seen else 0.0
+
     signs = [chr(FIRST + k) for k in range(LETTERS)]
-    return [log_chance(True, a, b) - log_chance(False, a, b) for a in signs for b in signs]
+    return [ratio(a, b) for a in signs for b in signs]
 
 
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:

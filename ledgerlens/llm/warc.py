@@ -107,17 +107,21 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def inflate(data: bytes, start: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at `start`, or None if it is damaged or cut off."""
-    unpacker, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpacker.eof:
-            if at >= len(data):
-                return None
-            parts.append(unpacker.decompress(data[at:at + 65536]))
-            at += 65536
-    except zlib.error:
-        return None
+def inflate(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """Content and end of the gzip member at `start`; no end if it is damaged or cut off."""
+    unpacker, parts, at, step = zlib.decompressobj(31), [], start, 65536
+    while not unpacker.eof:
+        if at >= len(data):
+            return b"".join(parts), None
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at:at + step]))
+            at += step
+        except zlib.error:
+            # Smaller steps give what stands before the damage.
+            if step == 1:
+                return b"".join(parts), None
+            unpacker, step = before, step // 16
     return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
 
 
@@ -159,39 +163,35 @@ def describe(fields: dict) -> dict:
 
 def salvage(data: bytes) -> Iterator[dict]:
     """Records of one archive with their byte ranges, and the gaps that could not be read."""
-    at, bad, why = 0, None, ""
+    at, bad = 0, None
     while at < len(data):
         packed = data.startswith(GZIP_START, at)
-        member = inflate(data, at) if packed else None
-        found: list[dict] = []
-        if member:
-            inner, stop = 0, member[1]
-            while inner < len(member[0]):
-                got = parse_record(member[0], inner)
-                if isinstance(got, str):
-                    found, why = [], got
-                    break
+        content, stop = inflate(data, at) if packed else (data, None)
+        found, why, inner = [], "", 0 if packed else at
+        while 0 <= inner < len(content):
+            got = parse_record(content, inner)
+            if isinstance(got, str):
+                why = why or got
+                inner = content.find(VERSION, inner + 1) if packed else -1
+            else:
                 found.append(describe(got[0]))
                 inner = got[1]
-            good = bool(found) or not member[0]
-        else:
-            got = "damaged gzip member" if packed else parse_record(data, at)
-            good = not isinstance(got, str)
-            if good:
-                found, stop = [describe(got[0])], got[1]
-            else:
-                why = got
-        if good:
-            if bad:
-                yield {"start": bad[0], "stop": at, "gap": bad[1]}
-                bad = None
-            for record in found:
-                yield {"start": at, "stop": stop} | record
-            at = stop
-        else:
+            if not packed:
+                stop = None if why else inner
+                break
+        if stop is None:
+            why = "damaged gzip member" if packed else why
+            # Plain records behind a member whose records were read could be the same ones, stored unpacked.
+            ahead = [data.find(x, at + 1) for x in ((GZIP_START,) if found else (GZIP_START, VERSION))]
+            stop = min((x for x in ahead if x > 0), default=len(data))
+        if bad and (found or not why):
+            yield {"start": bad[0], "stop": at, "gap": bad[1]}
+            bad = None
+        for record in found:
+            yield {"start": at, "stop": stop} | record
+        if why:
             bad = bad or (at, why)
-            ahead = [x for x in (data.find(GZIP_START, at + 1), data.find(VERSION, at + 1)) if x > 0]
-            at = min(ahead, default=len(data))
+        at = stop
     if bad:
         yield {"start": bad[0], "stop": len(data), "gap": bad[1]}
 

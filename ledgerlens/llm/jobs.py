@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    byte_bpe, decontamination, exact_dedup, language_id, lattice_lm, line_dedup, near_dup, secret_scan,
+    byte_bpe, centroid_clusters, decontamination, exact_dedup, language_id, lattice_lm, line_dedup, near_dup, secret_scan,
     site_style, warc)
 from ledgerlens.llm.shared import fold, table
 
@@ -81,3 +82,14 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     urls = pages.select("page_id", "url")
     return site_style.main_texts(pages).join(urls, "page_id", "left").select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every usable embedding, with the squared distances of its cluster and of all."""
+    found, centroids = centroid_clusters.cluster_vectors(table(spark, base, "embeddings"))
+    sums = {x.cluster: x.total for x in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    rows = [(k, total, sum(sums.values()), hashlib.sha256(",".join(map(str, centroids[k].tolist())).encode()).hexdigest())
+            for k, total in sums.items()]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from ledgerlens.operators import concentration as conc
-from ledgerlens.plans import models as m
+from ledgerlens.operators import book_history
 from ledgerlens.plans.book import Book
 from ledgerlens.session import job_folder, new_run_folder
 from ledgerlens.sources import csv_io, deliveries
-from ledgerlens.sources.landing import LANDED_COLUMNS, current_book
-from ledgerlens.sources.schema import LANDED_SCHEMA
+from ledgerlens.sources.landing import LANDED_COLUMNS
+from ledgerlens.sources.schema import ACCOUNT_ID, LANDED_SCHEMA, PROFILE_CUSTOMER_ID
 
 HISTORY_COLUMNS = ["as_of_date", "accounts", "total_balance", "total_net_flow", "top_10_share",
                    "gini"]
+#: What the history's figures depend on.
+CONTENT_COLUMNS = [PROFILE_CUSTOMER_ID, ACCOUNT_ID, *book_history.FIGURES.values()]
 
 
 def _state_root(spark: SparkSession, b: Book, name: str) -> str:
@@ -38,51 +40,41 @@ def raw_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return csv_io.csv_roundtrip(b.records.select(*LANDED_COLUMNS), folder, LANDED_SCHEMA)
 
 
-def kpis_at(records: DataFrame, extracts: DataFrame, as_of) -> DataFrame:
-    """Headline KPIs of the book built from files dated on or before ``as_of``."""
-    upto = extracts.where(F.col("as_of_date") <= F.lit(as_of))
-    lines = records.join(upto.select("source_file").distinct(), "source_file", "left_semi")
-    metrics = m.build_metrics(current_book(lines, upto)).persist()
-    totals = metrics.agg(
-        F.count(F.lit(1)).alias("accounts"),
-        F.sum("balance").cast(conc.BALANCE_SUM).alias("total_balance"),
-        F.sum("net_flow").cast("decimal(29,2)").alias("total_net_flow"))
-    summary = conc.concentration_summary(metrics).select("top_10_share", "gini")
-    t = totals.withColumn("_k", F.lit(0))
-    s = summary.withColumn("_k", F.lit(0))
-    return t.join(s, "_k", "left").select(F.lit(as_of).cast("date").alias("as_of_date"),
-                                          "accounts", "total_balance", "total_net_flow",
-                                          "top_10_share", "gini")
+def content_by_date(records: DataFrame, extracts: DataFrame) -> dict[dt.date, str]:
+    """For each extract date, a digest of the lines that its book is made from."""
+    lines = records.select("source_file", F.xxhash64("source_file", "line_no", *CONTENT_COLUMNS).alias("line")) \
+        .distinct().groupBy("source_file").agg(F.sum(F.col("line").cast("decimal(38,0)")).alias("lines"))
+    files = book_history.first_dates(extracts).join(lines, "source_file", "left")
+    added = {row.as_of_date: row.added for row in files.groupBy("as_of_date").agg(
+        F.sum(F.xxhash64("source_file", "lines").cast("decimal(38,0)")).alias("added")).collect()}
+    dates, so_far = book_history.extract_dates(extracts), 0
+    return {day: str(so_far := so_far + int(added.get(day, 0))) for day in dates}
 
 
 def replay_history(spark: SparkSession, records: DataFrame, extracts: DataFrame,
                    root: str) -> DataFrame:
-    """One KPI row per extract date, appended date by date; resumes after a stop.
+    """One KPI row per extract date, kept under ``root``; resumes after a stop.
 
-    Each date is stored with the number of files its book is made of. A rerun
-    skips the dates that still have as many: it continues after a stop, and a
-    file that arrives late renews its own date and all later ones.
+    Each date is stored with a digest of the lines its book is made from. A rerun
+    computes only dates whose digest is missing or differs, all in one pass: it goes on
+    after a stop, and a file that arrives late or corrected renews its own date and all later ones.
     """
-    files = {r["as_of_date"]: r["n"] for r in extracts.groupBy("as_of_date")
-             .agg(F.countDistinct("source_file").alias("n")).collect()}
-    dates = [r[0] for r in extracts.select("as_of_date").distinct().orderBy("as_of_date")
-             .collect()]
+    content = content_by_date(records, extracts)
     try:
-        done = {r["as_of_date"]: r["files"] for r in spark.read.parquet(root)
-                .select("as_of_date", "files").collect()}
+        done = {r["as_of_date"]: r["content"] for r in spark.read.parquet(root)
+                .select("as_of_date", "content").collect()}
     except AnalysisException:
         done = {}
-    for d in dates:
-        upto = sum(n for day, n in files.items() if day <= d)
-        if done.get(d) == upto:
-            continue
-        row = kpis_at(records, extracts, d).withColumn("files", F.lit(upto))
-        (row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    pending = [(day, digest) for day, digest in content.items() if done.get(day) != digest]
+    if pending:
+        digests = spark.createDataFrame(pending, "as_of_date date, content string")
+        (book_history.headline_history(records, extracts).join(F.broadcast(digests), "as_of_date")
+         .repartition("as_of_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of_date").parquet(root))
-    return spark.read.parquet(root).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(root).where(F.col("as_of_date").isin(list(content))).select(*HISTORY_COLUMNS)
 
 
 def replay_kpi_history(spark: SparkSession, base: str) -> DataFrame:
     b = Book(spark, base)
-    root = _state_root(spark, b, "kpi_history")
+    root = _state_root(spark, b, "kpi_headlines")
     return replay_history(spark, b.records, b.extracts, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution with skew
 # splitting and partition coalescing, Arrow for the few pandas steps, stream
@@ -70,5 +70,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
+
+    Several readers then share one computation, and a lost executor costs them a reread.
+    """
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path

@@ -23,7 +23,8 @@ def test_replay_resumes_and_ends_at_current_figures(spark, data_root, scratch):
     last = max(got, key=lambda r: r["as_of_date"])
     summary = conc.concentration_summary(b.metrics).first()
     assert last["accounts"] == b.metrics.count()
-    assert last["gini"] == summary["gini"] and last["top_10_share"] == summary["top_10_share"]
+    shares = ("gini", "top_10_share")
+    assert diff([[last[c] for c in shares]], [[summary[c] for c in shares]]) == ""
 
 
 def test_late_file_renews_its_date_and_later_ones(spark, data_root, scratch):

@@ -7,9 +7,9 @@ import pytest
 
 from compare import diff
 from ledgerlens.plans import (
-    book_jobs, landing_jobs, reference_sql, request_jobs, series_jobs, stream_jobs)
+    book_jobs, history_jobs, landing_jobs, reference_sql, request_jobs, series_jobs, stream_jobs)
 
-JOB_MODULES = (book_jobs, request_jobs, landing_jobs, stream_jobs, series_jobs)
+JOB_MODULES = (book_jobs, request_jobs, landing_jobs, stream_jobs, series_jobs, history_jobs)
 TABLES = ("account_records", "extract_files", "filter_requests", "quality_rules")
 DATASETS = ("sf0.001", "odd")
 

@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 from ledgerlens.functions import exprs
 from ledgerlens.operators import approx, book_checks, concentration as conc, quality, segments
 from ledgerlens.operators.ranking import SortKey, expand_runs, weighted_rank
-from ledgerlens.plans import models as m
+from ledgerlens.plans import models as m, report, star
 from ledgerlens.plans.book import Book
 from ledgerlens.sources import landing
 from ledgerlens.sources.publish import publish_table, table_name
-from ledgerlens.sources.schema import RAW_COLUMNS, STAGED_COLUMNS
+from ledgerlens.sources.schema import DIMENSIONS, RAW_COLUMNS, STAGED_COLUMNS
 
 METRICS_COLUMNS = m.SPINE_COLUMNS + ["net_flow", "loan_to_income", "loan_to_balance",
                                      "investment_to_balance"]
@@ -89,6 +89,20 @@ def account_metrics(spark: SparkSession, base: str) -> DataFrame:
     return publish_table(b.metrics, table_name("account_metrics", b.tag()))
 
 
+def build_star_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Publish customers, accounts and facts with one row each, and return the facts described."""
+    b = _book(spark, base)
+    customers, accounts, facts = star.star_schema(b.records, b.extracts)
+    tables = [publish_table(df, table_name(name, b.tag())) for name, df in
+              (("star_customers", customers), ("star_accounts", accounts), ("star_facts", facts))]
+    return star.star_metrics(*tables)
+
+
+def customer_exit_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What each tier, region and product would lose with the largest tenth of customers."""
+    return star.exit_impact(_book(spark, base).staged, list(DIMENSIONS))
+
+
 def publish_model(spark: SparkSession, base: str) -> DataFrame:
     """Publish account metrics under a name (twice: one copy remains) and read back."""
     b = _book(spark, base)
@@ -183,8 +197,8 @@ def quality_suite(spark: SparkSession, base: str, fail_on_error: bool = True) ->
     """Evaluate the rule suite, publish the report, then fail if any rule failed."""
     b = _book(spark, base)
     rules = quality.rules_from_table(b.rules)
-    report = quality.quality_report(spark, quality_models(b), rules)
-    table = publish_table(report, table_name("quality_report", b.tag()))
+    results = quality.quality_report(spark, quality_models(b), rules)
+    table = publish_table(results, table_name("quality_report", b.tag()))
     if fail_on_error:
         failed = [r["rule_id"] for r in table.where(~F.col("passed")).select("rule_id").collect()]
         if failed:
@@ -451,6 +465,11 @@ def format_report(spark: SparkSession, base: str) -> DataFrame:
     return format_portfolio(kpi)
 
 
+def segment_report(spark: SparkSession, base: str) -> DataFrame:
+    """Ready-to-read report of the whole book and of every region."""
+    return report.segment_report(_book(spark, base).metrics)
+
+
 def format_portfolio(kpi: DataFrame) -> DataFrame:
     money = ["total_balance", "avg_balance", "total_loan_amount", "avg_net_flow"]
     return kpi.select(

@@ -24,6 +24,9 @@ from ledgerlens.sources.schema import ACCOUNT_ID, PROFILE_CUSTOMER_ID
 
 #: End of a period that has not ended.
 OPEN_END = dt.date(9999, 12, 31)
+PERIOD = ["valid_from", "valid_to"]
+#: Join condition of lines "f" with another side on a key, while both are valid.
+_MEETS = "f.{1} = {0}.{1} and f.valid_from < {0}.valid_to and {0}.valid_from < f.valid_to"
 TOP_FRACTION = Decimal("0.10")
 #: Staged name and landed column of what the book's figures need.
 FIGURES = {
@@ -65,48 +68,54 @@ def book_periods(records: DataFrame, extracts: DataFrame) -> DataFrame:
     return sent.unionByName(loose)
 
 
-def metrics_periods(periods: DataFrame) -> DataFrame:
-    """The rows of the metrics table over time, with how often each stands there (`copies`).
+def with_customers(periods: DataFrame, dim: str, measures: Sequence[str]) -> DataFrame:
+    """Each line's measures under the `dim` of every line of its customer, with how often (`copies`).
 
-    As in the metrics table, a line takes its region from every line of its customer, and
-    counts once for every line of its account. Lines that are alike are counted instead of
-    multiplied, so a customer on many lines doesn't multiply rows.
+    As in the models, a line meets every line of its customer. Those that are alike are counted
+    instead of multiplied, so a customer on many lines doesn't multiply rows.
     """
-    period = ["valid_from", "valid_to"]
-    facts = periods.alias("f")
-    customers = periods.where("customer_id is not null").groupBy("customer_id", "region", *period) \
+    customers = periods.where("customer_id is not null").groupBy("customer_id", dim, *PERIOD) \
         .agg(F.count(F.lit(1)).alias("copies")).alias("c")
-    accounts = periods.where("account_id is not null").groupBy("account_id", *period) \
+    return _overlap(periods.alias("f").join(customers, F.expr(_MEETS.format("c", "customer_id"))), "c",
+                    F.col(f"c.{dim}"), F.col("f.account_id"), *[F.col(f"f.{m}") for m in measures],
+                    F.col("c.copies").alias("copies"))
+
+
+def metrics_periods(periods: DataFrame, dim: str, measures: Sequence[str]) -> DataFrame:
+    """The rows of the metrics table over time: as `with_customers`, once for every line of the account."""
+    accounts = periods.where("account_id is not null").groupBy("account_id", *PERIOD) \
         .agg(F.count(F.lit(1)).alias("copies")).alias("a")
-    start = F.greatest("f.valid_from", "c.valid_from", "a.valid_from")
-    end = F.least("f.valid_to", "c.valid_to", "a.valid_to")
-    return facts.join(customers, F.expr("f.customer_id = c.customer_id and f.valid_from < c.valid_to "
-                                        "and c.valid_from < f.valid_to")) \
-        .join(accounts, F.expr("f.account_id = a.account_id and f.valid_from < a.valid_to "
-                               "and a.valid_from < f.valid_to")) \
-        .where(start < end).select(
-            "c.region", "f.balance", (F.col("f.deposits") - F.col("f.withdrawals")).alias("net_flow"),
-            (F.col("c.copies") * F.col("a.copies")).alias("copies"), start.alias("valid_from"), end.alias("valid_to"))
-
-
-def changes_of(periods: DataFrame) -> DataFrame:
+    facts = with_customers(periods, dim, measures).alias("f")
+    return _overlap(facts.join(accounts, F.expr(_MEETS.format("a", "account_id"))), "a",
+                    F.col(f"f.{dim}"), *[F.col(f"f.{m}") for m in measures],
+                    (F.col("f.copies") * F.col("a.copies")).alias("copies"))
+
+
+def _overlap(joined: DataFrame, other: str, *columns: Column) -> DataFrame:
+    """The columns with the time that both sides share."""
+    return joined.select(*columns, F.greatest("f.valid_from", f"{other}.valid_from").alias("valid_from"),
+                         F.least("f.valid_to", f"{other}.valid_to").alias("valid_to"))
+
+
+def changes_of(periods: DataFrame, open_end=OPEN_END) -> DataFrame:
     """Two rows per period: its copies are added at its start and taken away at its end."""
     edges = F.array(F.struct(F.col("valid_from").alias("as_of_date"), F.col("copies").alias("copies")),
                     F.struct(F.col("valid_to").alias("as_of_date"), (-F.col("copies")).alias("copies")))
     kept = [c for c in periods.columns if c not in ("valid_from", "valid_to", "copies")]
-    return periods.select(*kept, F.inline(edges)).where(F.col("as_of_date") < F.lit(OPEN_END))
+    return periods.select(*kept, F.inline(edges)).where(F.col("as_of_date") < F.lit(open_end))
 
 
-def totals_by_date(changes: DataFrame, dates: Sequence[dt.date], by: Sequence[str],
+def totals_by_date(changes: DataFrame, dates: Sequence, by: Sequence[str],
                    flows: dict[str, Column], levels: dict[str, Column]) -> DataFrame:
     """One row per group and date of `dates`, from the first date to the last.
 
-    `flows` are summed over the changes of the date itself, `levels` over all changes up to
+    Dates may also be numbers, such as places in an order of deliveries. `flows` are summed over the changes of the date itself, `levels` over all changes up to
     it; each level also has its value at the date before, as `<name>_before`.
     """
     summed = changes.groupBy(*by, "as_of_date").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in {**flows, **levels}.items()])
-    every_date = F.explode(F.array(*[F.lit(d) for d in dates]).cast("array<date>")).alias("as_of_date")
+    kind = changes.schema["as_of_date"].dataType.simpleString()
+    every_date = F.explode(F.array(*[F.lit(d) for d in dates]).cast(f"array<{kind}>")).alias("as_of_date")
     blank = summed.select(*by).distinct().select(
         *by, every_date, *[F.lit(0).cast(summed.schema[c].dataType).alias(c) for c in (*flows, *levels)])
     by_date = summed.unionByName(blank).groupBy(*by, "as_of_date").agg(
@@ -240,8 +249,8 @@ def concentration_history(records: DataFrame, extracts: DataFrame, by: str = "re
                           rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Accounts, top-tenth share and Gini of each region's balances at every extract date."""
     dates = extract_dates(extracts)
-    changes = write_scratch(changes_of(metrics_periods(write_scratch(
-        book_periods(records, extracts), "book-periods"))), "metrics-changes")
+    periods = write_scratch(book_periods(records, extracts), "book-periods")
+    changes = write_scratch(changes_of(metrics_periods(periods, by, ["balance"])), "metrics-changes")
     there = totals_by_date(changes, dates, [by], {}, {"rows": F.col("copies")}).where("rows > 0").alias("t")
     shares = concentration_over_time(changes, dates, [by], rows_per_bucket).alias("s")
     return there.join(shares, F.expr(f"t.`{by}` <=> s.`{by}` and t.as_of_date = s.as_of_date"), "left").select(
@@ -252,8 +261,9 @@ def concentration_history(records: DataFrame, extracts: DataFrame, by: str = "re
 def headline_history(records: DataFrame, extracts: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Accounts, balance, net flow, top-tenth share and Gini of the whole book at every extract date."""
     dates = extract_dates(extracts)
-    changes = write_scratch(changes_of(metrics_periods(write_scratch(
-        book_periods(records, extracts), "book-periods"))).withColumn("book", F.lit(0)), "metrics-changes")
+    periods = write_scratch(book_periods(records, extracts).withColumns(
+        {"book": F.lit(0), "net_flow": F.col("deposits") - F.col("withdrawals")}), "book-periods")
+    changes = write_scratch(changes_of(metrics_periods(periods, "book", ["balance", "net_flow"])), "metrics-changes")
     copies = F.col("copies").cast("decimal(10,0)")
     known = lambda c: F.when(F.col(c).isNotNull(), F.col("copies")).otherwise(0)
     totals = totals_by_date(changes, dates, ["book"], {}, {

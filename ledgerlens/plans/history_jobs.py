@@ -5,10 +5,15 @@ Each takes (spark, base), the folder of input tables.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import book_history, customer_history as customers
+from ledgerlens.operators import book_history, change_feed, customer_history as customers
 from ledgerlens.plans.book import Book
+from ledgerlens.session import job_folder, write_scratch
 from ledgerlens.sources.publish import publish_table, table_name
 
 
@@ -34,3 +39,39 @@ def concentration_history_by_region(spark: SparkSession, base: str) -> DataFrame
     """Gini and top-tenth share of every region at every extract date."""
     b = Book(spark, base)
     return book_history.concentration_history(b.records, b.extracts)
+
+
+def append_by_delivery(table: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
+    """Add the rows of deliveries that ``root`` doesn't hold yet, each delivery once.
+
+    A delivery's rows are a partition of their own, and its id is logged after they are
+    written: a run that stopped in between writes the same partition again.
+    """
+    spark, log = table.sparkSession, os.path.join(root, "done")
+    try:
+        pending = deliveries.select("delivery_id").join(spark.read.parquet(log), "delivery_id", "left_anti")
+    except AnalysisException:  # no run yet
+        pending = deliveries.select("delivery_id")
+    pending = write_scratch(pending, "pending-deliveries")
+    (table.join(pending, "delivery_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("delivery_id").parquet(os.path.join(root, "rows")))
+    pending.write.mode("append").parquet(log)
+    return spark.read.schema(table.schema).parquet(os.path.join(root, "rows")).select(*table.columns)
+
+
+def book_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Lines that each delivery adds to the book or replaces in it.
+
+    The feed and the figures per tier and of the whole book after each delivery grow by the
+    new deliveries. The figures after the latest one are published as the current tables.
+    """
+    b = Book(spark, base)
+    deliveries = change_feed.first_deliveries(b.extracts)
+    root = lambda name: job_folder(spark, f"{name}_{b.tag()}")
+    by_risk, overview = change_feed.figures_by_delivery(b.records, b.extracts)
+    latest = deliveries.orderBy(F.desc("place")).select("delivery_id").first()
+    for name, figures in (("followed_portfolio_by_risk", by_risk), ("followed_portfolio_overview", overview)):
+        after_each = append_by_delivery(figures, deliveries, root(name))
+        if latest:
+            publish_table(after_each.where(F.col("delivery_id") == latest[0]).drop("delivery_id"), table_name(name, b.tag()))
+    return append_by_delivery(change_feed.change_feed(b.records, b.extracts), deliveries, root("book_change_feed"))

@@ -1,13 +1,17 @@
 """Histories of the book and of customers: buckets, late files and the laws of the bridge."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
-from ledgerlens.operators import book_history, customer_history
+from ledgerlens.operators import book_history, change_feed, customer_history, segments
+from ledgerlens.plans import models
 from ledgerlens.plans.book import Book
+from ledgerlens.plans.history_jobs import append_by_delivery
+from ledgerlens.sources.landing import current_book
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -42,3 +46,26 @@ def test_a_late_file_corrects_the_customer_history(book):
     spliced = customer_history.profile_versions(customer_history.latest_profiles(rest.unionByName(early))).collect()
     assert diff(spliced, fresh) == ""
     assert len({r.customer_id for r in fresh}) == sum(r.is_current for r in fresh)
+
+
+def test_figures_after_each_delivery_equal_a_rebuild(spark, book):
+    by_risk, overview = (df.collect() for df in change_feed.figures_by_delivery(book.records, book.extracts))
+    brought = []
+    for delivery in change_feed.first_deliveries(book.extracts).orderBy("place").collect():
+        brought.append(delivery.source_file)
+        lines = book.records.where(F.col("source_file").isin(brought))
+        staged = models.stage_accounts(current_book(lines, book.extracts))
+        fact, customers = models.account_snapshot(staged), models.dim_customer(staged)
+        metrics = models.account_metrics(models.account_spine(fact, customers, models.dim_account(staged)))
+        after = lambda rows: [tuple(r)[1:] for r in rows if r.delivery_id == delivery.delivery_id]
+        assert diff(after(by_risk), models.portfolio_by_risk(fact, customers).collect()) == ""
+        assert diff(after(overview), segments.portfolio_overview(metrics).collect()) == ""
+
+
+def test_the_feed_takes_each_delivery_once(spark, book, scratch):
+    root = os.path.join(scratch, f"feed-{uuid.uuid4().hex}")
+    feed, deliveries = change_feed.change_feed(book.records, book.extracts), change_feed.first_deliveries(book.extracts)
+    append_by_delivery(feed, deliveries.where("place = 1"), root)
+    for _ in range(2):
+        found = append_by_delivery(feed, deliveries, root)
+    assert diff(found.collect(), feed.collect()) == ""

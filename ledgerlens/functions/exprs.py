@@ -92,10 +92,3 @@ def fold_ascii(x: Column) -> Column:
 def decile_label(d: Column) -> Column:
     """'D1' .. 'D10' labels of decile numbers."""
     return F.when(d.isNull(), F.lit(MISSING)).otherwise(F.concat(F.lit("D"), d.cast("string")))
-
-
-def decile_group(d: Column) -> Column:
-    """Display group of a decile: the top one, the next two, the rest."""
-    return (F.when(d == 1, F.lit("D1"))
-            .when(d.isin(2, 3), F.lit("D2-D3"))
-            .otherwise(F.lit("D4-D10")))

@@ -102,9 +102,3 @@ def account_version_changes(records: DataFrame, extracts: DataFrame) -> DataFram
         F.col(PROFILE_CUSTOMER_ID).alias("customer_id"), F.col(ACCOUNT_ID).alias("account_id"),
         F.col("versions").cast("long"), "first_as_of", "last_as_of", "first_balance",
         "last_balance", (F.col("last_balance") - F.col("first_balance")).alias("balance_change"))
-
-
-def landed_line_counts(records: DataFrame) -> DataFrame:
-    """Distinct line numbers per file."""
-    return (distinct_lines(records).groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("lines_found")))

@@ -45,6 +45,17 @@ def extract_dates(extracts: DataFrame) -> list[dt.date]:
     return [row[0] for row in extracts.select("as_of_date").distinct().orderBy("as_of_date").collect()]
 
 
+def content_by_date(records: DataFrame, extracts: DataFrame, columns: Sequence[str]) -> dict[dt.date, str]:
+    """For each extract date, a digest of the lines (in `columns`) that its book is made from."""
+    lines = records.select("source_file", F.xxhash64("source_file", "line_no", *columns).alias("line")) \
+        .distinct().groupBy("source_file").agg(F.sum(F.col("line").cast("decimal(38,0)")).alias("lines"))
+    files = first_dates(extracts).join(lines, "source_file", "left")
+    added = {row.as_of_date: row.added for row in files.groupBy("as_of_date").agg(
+        F.sum(F.xxhash64("source_file", "lines").cast("decimal(38,0)")).alias("added")).collect()}
+    dates, so_far = extract_dates(extracts), 0
+    return {day: str(so_far := so_far + int(added.get(day, 0))) for day in dates}
+
+
 def book_periods(records: DataFrame, extracts: DataFrame) -> DataFrame:
     """Each line that was ever in the book, with the period it was there.
 

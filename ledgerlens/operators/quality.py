@@ -73,9 +73,6 @@ def columns_disagree(left: str, right: str) -> Column:
     return ~F.col(left).eqNullSafe(F.col(right))
 
 
-def check_columns_agree(df: DataFrame, left: str, right: str) -> DataFrame:
-    return df.where(columns_disagree(left, right))
-
 
 @dataclass(frozen=True)
 class Rule:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import book_history, change_feed, customer_history as customers
+from ledgerlens.plans import release
 from ledgerlens.plans.book import Book
 from ledgerlens.session import job_folder, write_scratch
 from ledgerlens.sources.publish import publish_table, table_name
@@ -75,3 +76,10 @@ def book_change_feed(spark: SparkSession, base: str) -> DataFrame:
         if latest:
             publish_table(after_each.where(F.col("delivery_id") == latest[0]).drop("delivery_id"), table_name(name, b.tag()))
     return append_by_delivery(change_feed.change_feed(b.records, b.extracts), deliveries, root("book_change_feed"))
+
+
+def release_models(spark: SparkSession, base: str) -> DataFrame:
+    """Build and test all models for each extract date, and release those builds that pass as a whole."""
+    b = Book(spark, base)
+    return release.release_history(b.records, b.extracts, b.rules, table_name("model_release", b.tag()),
+                                   job_folder(spark, f"model_builds_{b.tag()}"))

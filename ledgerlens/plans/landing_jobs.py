@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -40,17 +38,6 @@ def raw_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return csv_io.csv_roundtrip(b.records.select(*LANDED_COLUMNS), folder, LANDED_SCHEMA)
 
 
-def content_by_date(records: DataFrame, extracts: DataFrame) -> dict[dt.date, str]:
-    """For each extract date, a digest of the lines that its book is made from."""
-    lines = records.select("source_file", F.xxhash64("source_file", "line_no", *CONTENT_COLUMNS).alias("line")) \
-        .distinct().groupBy("source_file").agg(F.sum(F.col("line").cast("decimal(38,0)")).alias("lines"))
-    files = book_history.first_dates(extracts).join(lines, "source_file", "left")
-    added = {row.as_of_date: row.added for row in files.groupBy("as_of_date").agg(
-        F.sum(F.xxhash64("source_file", "lines").cast("decimal(38,0)")).alias("added")).collect()}
-    dates, so_far = book_history.extract_dates(extracts), 0
-    return {day: str(so_far := so_far + int(added.get(day, 0))) for day in dates}
-
-
 def replay_history(spark: SparkSession, records: DataFrame, extracts: DataFrame,
                    root: str) -> DataFrame:
     """One KPI row per extract date, kept under ``root``; resumes after a stop.
@@ -59,7 +46,7 @@ def replay_history(spark: SparkSession, records: DataFrame, extracts: DataFrame,
     computes only dates whose digest is missing or differs, all in one pass: it goes on
     after a stop, and a file that arrives late or corrected renews its own date and all later ones.
     """
-    content = content_by_date(records, extracts)
+    content = book_history.content_by_date(records, extracts, CONTENT_COLUMNS)
     try:
         done = {r["as_of_date"]: r["content"] for r in spark.read.parquet(root)
                 .select("as_of_date", "content").collect()}

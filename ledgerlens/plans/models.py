@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +9,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.exprs import mean, safe_ratio
 from ledgerlens.operators import concentration as conc
 from ledgerlens.operators.ranking import SortKey, tile_start, weighted_rank
-from ledgerlens.sources.landing import current_book, stage
+from ledgerlens.sources.landing import stage
 
 BALANCE_SUM = T.DecimalType(28, 2)
 
@@ -84,33 +82,30 @@ def account_metrics(spine: DataFrame) -> DataFrame:
     })
 
 
-def build_metrics(book: DataFrame) -> DataFrame:
-    """Current book to account metrics in one plan."""
-    staged = stage_accounts(book)
-    return account_metrics(account_spine(account_snapshot(staged), dim_customer(staged),
-                                         dim_account(staged)))
-
-
-def weighted_rate(rate: str, weight: str) -> F.Column:
-    """sum(weight * rate) / sum(weight); a NULL rate still adds its weight below."""
-    return safe_ratio(F.sum(F.col(weight) * F.col(rate)), F.sum(F.col(weight)))
 
 
 def portfolio_by_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """KPI per risk tier: counts, balances, loans, mean net flow, loan-weighted rate."""
-    f = fact.alias("f")
-    c = customers.alias("c")
-    joined = f.join(c, F.col("f.customer_id") == F.col("c.customer_id")).select(
-        F.col("c.risk_tolerance").alias("risk_tolerance"),
-        *[F.col(f"f.{m}").alias(m) for m in ("balance", "loan_amount", "interest_rate",
-                                            "deposits", "withdrawals")])
-    return (joined.groupBy("risk_tolerance").agg(
-        F.count(F.lit(1)).alias("accounts"),
-        F.sum("balance").cast(BALANCE_SUM).alias("total_balance"),
-        mean(F.col("balance")).alias("avg_balance"),
-        F.sum("loan_amount").cast(BALANCE_SUM).alias("total_loan_amount"),
-        mean(F.col("deposits") - F.col("withdrawals")).alias("avg_net_flow"),
-        weighted_rate("interest_rate", "loan_amount").alias("weighted_avg_interest_rate"))
+    """KPI per risk tier: counts, balances, loans, mean net flow, loan-weighted rate.
+
+    A fact row counts under the tier of every row of its customer. Facts are totalled per
+    customer and tiers counted per customer before they meet, so a customer with m rows on
+    both sides doesn't make m * m.
+    """
+    flow = F.col("deposits") - F.col("withdrawals")
+    held = fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("balance").alias("balance"), F.count("balance").alias("balances"),
+        F.sum("loan_amount").alias("loans"), F.sum(flow).alias("flow"), F.count(flow).alias("flows"),
+        F.sum(F.col("loan_amount") * F.col("interest_rate")).alias("interest"))
+    tiers = customers.groupBy("customer_id", "risk_tolerance").agg(
+        F.count(F.lit(1)).cast("decimal(10,0)").alias("copies"))
+    total = lambda c: F.sum(F.col(c) * F.col("copies"))
+    return (held.join(tiers, "customer_id").groupBy("risk_tolerance").agg(
+        total("accounts").cast("long").alias("accounts"),
+        total("balance").cast(BALANCE_SUM).alias("total_balance"),
+        safe_ratio(total("balance"), total("balances")).alias("avg_balance"),
+        total("loans").cast(BALANCE_SUM).alias("total_loan_amount"),
+        safe_ratio(total("flow"), total("flows")).alias("avg_net_flow"),
+        safe_ratio(total("interest"), total("loans")).alias("weighted_avg_interest_rate"))
         .orderBy(F.asc_nulls_last("risk_tolerance")))
 
 
@@ -169,10 +164,3 @@ def leverage_by_risk(metrics: DataFrame, **rank_options) -> DataFrame:
 def leverage_by_region(metrics: DataFrame, **rank_options) -> DataFrame:
     """Leverage profile per region, with the same book-wide quartiles."""
     return leverage_profile(metrics, "region", **rank_options)
-
-
-TOP_FRACTION = Decimal("0.10")
-
-
-def book_from_inputs(records: DataFrame, extracts: DataFrame) -> DataFrame:
-    return current_book(records, extracts)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.schema import (
-    ACCOUNT_ID, LANDED_SCHEMA, PROFILE_CUSTOMER_ID, RAW_COLUMNS, STAGED_COLUMNS)
+    ACCOUNT_ID, LANDED_SCHEMA, PROFILE_CUSTOMER_ID, STAGED_COLUMNS)
 
 LANDED_COLUMNS = [f.name for f in LANDED_SCHEMA.fields]
 
@@ -33,23 +33,21 @@ def current_book(records: DataFrame, extracts: DataFrame) -> DataFrame:
 
     Among lines with both keys present, the line with the latest file date,
     then greatest file name, then greatest line number wins. Lines with a
-    missing key are all kept once. The winner is picked by a ``max`` over a
-    struct that leads with the ordering fields, so the aggregation combines
-    map-side and a pair re-sent many times cannot overload one task. The
-    result does not depend on the order files were applied in.
+    missing key are all kept once. Winners are chosen on keys, date and place
+    alone, so whole lines are shuffled once, to fetch them and drop their
+    copies. The choice is a maximum: it combines map-side, so a pair re-sent
+    many times cannot overload one task, and the order in which files were
+    applied doesn't matter.
     """
-    lines = dated_lines(records, extracts)
+    line = ["source_file", "line_no"]
     keyed = F.col(PROFILE_CUSTOMER_ID).isNotNull() & F.col(ACCOUNT_ID).isNotNull()
-    payload = [c for c in LANDED_COLUMNS]
-    latest = (lines.where(keyed)
+    newest = (records.where(keyed).select(*line, PROFILE_CUSTOMER_ID, ACCOUNT_ID)
+              .join(file_dates(extracts), "source_file", "left")
               .groupBy(PROFILE_CUSTOMER_ID, ACCOUNT_ID)
-              .agg(F.max(F.struct(F.col("as_of_date").alias("_d"),
-                                  F.col("source_file").alias("_f"),
-                                  F.col("line_no").alias("_l"),
-                                  *[F.col(c).alias(c) for c in payload])).alias("_v"))
-              .select(*[F.col("_v")[c].alias(c) for c in payload]))
-    loose = lines.where(~keyed).select(*payload)
-    return latest.unionByName(loose)
+              .agg(F.max(F.struct("as_of_date", *line)).alias("newest"))
+              .select(*[f"newest.{c}" for c in line], F.lit(True).alias("is_newest")))
+    kept = records.join(newest, line, "left").where(~keyed | F.col("is_newest"))
+    return distinct_lines(kept.select(*LANDED_COLUMNS))
 
 
 def stage(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -66,7 +64,3 @@ def stage(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def append_extracts(*batches: DataFrame) -> DataFrame:
     """UNION ALL of staged extract batches: repeats and NULL keys stay."""
     return reduce(lambda a, b: a.unionByName(b), batches)
-
-
-def raw_column_names() -> list[str]:
-    return [n for n, _ in RAW_COLUMNS]

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import stage
 
-#: Longest piece used, in bytes; text gathered in a block; passes of expectation maximisation.
-PIECE_BYTES = 16
+#: Text gathered in a block; passes of expectation maximisation.
 BLOCK_BYTES = 6 << 20
 PASSES = 3
 #: Taken from each word's count and given to the subword lattice.
@@ -44,6 +43,7 @@ class PieceLattice:
         hashes = np.array([self.hash_of(x) for x in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.order, self.scores = hashes[order], order, scores
+        self.longest = max(map(len, pieces))
 
     @staticmethod
     def hash_of(piece: bytes) -> int:
@@ -60,7 +60,7 @@ class PieceLattice:
         for k in range(size):
             sums[:, k + 1] = sums[:, k] * np.uint64(BASE) + letters[:, k] + np.uint64(1)
         found, power = [], 1
-        for length in range(1, min(size, PIECE_BYTES) + 1):
+        for length in range(1, min(size, self.longest) + 1):
             power = power * BASE & 0xFFFFFFFFFFFFFFFF
             wanted = sums[:, length:] - sums[:, :-length] * np.uint64(power)
             at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
@@ -125,7 +125,7 @@ def subword_pieces(ranks: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
     A word is spelled with a space before it, as the tokenizer's pieces are.
     """
     fit = [(rank, x) for x, rank in ranks.items()
-           if len(x) <= PIECE_BYTES and x == x.lower() and len(x.split()) <= 1 and not x[1:].count(b" ")]
+           if x == x.lower() and len(x.split()) <= 1 and not x[1:].count(b" ")]
     fit.sort()
     weights = 1 / (np.array([rank for rank, _ in fit]) + 10.0)
     return [x for _, x in fit], np.log(weights / weights.sum())

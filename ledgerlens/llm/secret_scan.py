@@ -27,8 +27,11 @@ MIN_ASSIGNED = 6
 RANDOM = "random"
 #: Runs that the Markov models judge.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-#: Log-likelihood ratio from which a run is reported (natural log).
-MIN_RATIO = 8.0
+#: Log-likelihood ratio from which a run is reported (natural log), if not more than this share of
+#: ordinary samples held out from training reach it; else the ratio that only so many reach.
+MIN_RATIO, MAX_FALSE = 8.0, 0.001
+#: Random samples that the models need; with fewer they judge nothing.
+MIN_SAMPLES = 10
 #: Documents that give labelled samples, about.
 TRAIN_TEXTS = 20_000
 #: Printable ASCII starts here and has so many characters.
@@ -62,8 +65,9 @@ def spans(docs: DataFrame, patterns: dict[str, str], id_col: str, text_col: str)
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(value, random): samples that texts label by themselves.
 
-    Access keys and hexadecimal runs are random strings; words of 8 letters and more,
-    alone or joined by underscores and digits as in identifiers, are ordinary.
+    Access keys, hexadecimal runs and assigned values with digits inside are random strings.
+    Ordinary are words of 8 letters and more, also joined as identifiers, URLs and paths, and
+    what paths and dates look like: neighbouring words and numbers joined by slashes or hyphens.
     """
     share = min(1.0, TRAIN_TEXTS / max(1, docs.count()))
     draw = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1_000_000)) < share * 1_000_000
@@ -74,8 +78,15 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                             F.lit(random).alias("random"))
 
     secret = values(PATTERNS["access"], True).unionByName(values(PATTERNS["hex"], True)) \
-        .unionByName(values(r"(?<=[=:]\x20?)(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}", True))
-    return secret.unionByName(values(r"\b[A-Za-z]{8,}(?:[_-][A-Za-z0-9]+)*\b", False))
+        .unionByName(values(r"(?<=[=:]\x20?)(?!//)(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}", True))
+    word = r"[A-Za-z]+|[0-9]+"
+    neighbours = F.regexp_extract_all(F.regexp_replace("text", PATTERNS["hex"], " "), F.lit(rf"\b(?:{word})\b"), F.lit(0))
+    digits = F.filter("words", lambda x: x.rlike("^[0-9]+$"))
+    joined = texts.select(neighbours.alias("words")).select(F.explode(F.array(*[
+        F.array_join(F.slice(parts, 1, 8), sign) for parts in (F.col("words"), digits) for sign in "/-_"])).alias("value"),
+        F.lit(False).alias("random"))
+    return secret.unionByName(values(r"\b[A-Za-z]{8,}(?:[_-][A-Za-z0-9]+)*\b", False)) \
+        .unionByName(values(r"(?<=://)[A-Za-z0-9+/_=.-]+", False)).unionByName(joined)
 
 
 def pair_ratios(samples: DataFrame) -> list[float]:
@@ -111,6 +122,19 @@ def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
                        lambda total, k: total + F.get(weights, place(k) * LETTERS + place(k + 1)))
 
 
+def random_runs(samples: DataFrame) -> tuple[Column, float]:
+    """The ratio of a run `value`, and from which ratio on it counts as random.
+
+    A fifth of the ordinary samples that are long enough to be judged are held out to set the limit.
+    """
+    held_out = ~F.col("random") & F.col("value").rlike(f"^{CANDIDATE}$") & (F.pmod(F.xxhash64("value"), F.lit(5)) == 0)
+    ratio = likelihood_ratio(F.col("value"), pair_ratios(samples.filter(~held_out)))
+    if samples.filter("random").limit(MIN_SAMPLES).count() < MIN_SAMPLES:
+        return ratio, math.inf
+    worst = samples.filter(held_out).agg(F.percentile_approx(ratio, F.lit(1 - MAX_FALSE))).first()[0]
+    return ratio, max(MIN_RATIO, worst or 0.0)
+
+
 def find_secrets(docs: DataFrame, samples: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(id, kind, start, stop): secrets of every whole text, start and stop in code points.
@@ -119,11 +143,11 @@ def find_secrets(docs: DataFrame, samples: DataFrame, id_col: str = "doc_id",
     the kind "random" and never overlap one of the patterns' finds. Null and empty texts
     have none. Other columns of `docs` are ignored.
     """
-    ratio = likelihood_ratio(F.col("value"), pair_ratios(samples))
+    ratio, limit = random_runs(samples)
     fixed = F.col("kind") != RANDOM
     found = spans(docs, PATTERNS | {RANDOM: CANDIDATE}, id_col, text_col).filter(
         F.when(F.col("kind") == "assign", F.length("value") >= MIN_ASSIGNED)
-        .when(fixed, True).otherwise(ratio >= MIN_RATIO))
+        .when(fixed, True).otherwise(ratio >= limit))
     before = Window.partitionBy("id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("id").orderBy("start", "stop").rowsBetween(1, Window.unboundedFollowing)
     apart = (F.coalesce(F.max(F.when(fixed, F.col("stop"))).over(before), F.lit(0)) <= F.col("start")) & \

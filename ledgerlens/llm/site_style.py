@@ -2,14 +2,15 @@
 
 The pages of a host are merged into one tree: elements that have the same path of tags,
 classes and ids are one node. A node whose content and layout hardly differ between pages
-belongs to the site, not to the page; its importance is low, and the branch is removed
-from every page. Near copies of a page count as one page, and what lies inside an article or
+belongs to the site, not to the page; the entropy of what pages have there, its importance, is
+low, and the branch is removed from every page. Near copies of a page count as one page, and what lies inside an article or
 main element is never judged this way. Elements that say what they are (navigation, footers, adverts, forms,
 comments and so on) are removed everywhere, also on hosts with too few pages to judge.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -17,7 +18,7 @@ from html import unescape
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.near_dup import components, shingle_set, signature
@@ -26,6 +27,8 @@ from ledgerlens.llm.shared import stage
 #: Importance (0 to 1) below which a branch is removed, the weight of content against
 #: layout in it, and the pages of a host that a judgement needs.
 MIN_IMPORTANCE, CONTENT_WEIGHT, MIN_PAGES = 0.5, 0.9, 8
+#: Pages of the samples whose entropy is the importance.
+SAMPLE = 8
 #: Template branches of up to this many (16 bytes each) are broadcast to the pages.
 BROADCAST_BRANCHES = 1_000_000
 
@@ -43,14 +46,16 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that never hold main text. A header inside the article holds its headline.
 OUTSIDE = RAW | frozenset("head nav footer aside form button select svg canvas object dialog menu".split())
 #: Names that a class, id or role gives to such a part, and to lists whose entries may be articles of their own.
-LISTS = r"related|recommended|comments?|disqus|respond|replies"
+COMMENTS = r"comments?|disqus|respond|replies"
+LISTS = r"related|recommended|" + COMMENTS
 NAMES = (r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|"
          r"cookies?|consent|notices?|alert|popup|modal|dialog|newsletter|subscribe|subscription|share|sharing|social|widget|"
          r"complementary|contentinfo|search|login|signup|pagination|pager|toolbar|" + LISTS)
 #: A name counts as a whole, or with words that tell its place or form: site-footer and nav-list, but not has-sidebar.
 WHOLE = (r"(?<!\S)(?:(?:site|page|main|global|top|bottom|primary|secondary|header|mobile|post|user|{0})[_-])*(?:{0})"
          r"(?:[_-](?:lists?|links?|items?|posts?|bar|box|buttons?|area|section|container|wrapper|inner|slot|unit|form|\d+|{0}))*(?!\S)")
-PART, LIST = (re.compile(WHOLE.format(x), re.I) for x in (NAMES, LISTS))
+PART, LIST, COMMENT = (re.compile(WHOLE.format(x), re.I) for x in (NAMES, LISTS, COMMENTS))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMED = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
 MAIN_TAG = re.compile(r"<(?:article|main)\b", re.I)
@@ -132,7 +137,10 @@ def read_page(html: str, removed: frozenset[int] = frozenset()) -> tuple[list[st
             above[4] = (above[4] * 31 + node) % PRIME
         inside = above[5] or tag in MAIN
         named = [names.get(x, "") for x in ("class", "id", "role")] if tag not in MAIN | {"body", "html"} else []
-        gone = above[2] or tag in OUTSIDE and tag != "form" or article_seen and any(map(LIST.search, named))
+        if above[5] and named and (tag in HEADINGS or not COMMENT.search(named[1])):
+            named[1] = ""  # the anchor of a section, whatever it is called
+        comment = tag == "article" and article_seen and any(COMMENT.search(names.get(x, "")) for x in ("class", "id"))
+        gone = above[2] or comment or tag in OUTSIDE and tag != "form" or article_seen and any(map(LIST.search, named))
         doubtful = not gone and (tag == "form" or "hidden" in names or not inside and (node in removed or tag == "header")
                                  or any(map(PART.search, named)))
         if doubtful and last_main < at:
@@ -196,25 +204,29 @@ def near_copies(features: DataFrame) -> DataFrame:
 
 
 def branch_importance(features: DataFrame, copies: DataFrame) -> DataFrame:
-    """(host, node, pages, importance): how much a node's contents and layouts are the page's own.
+    """(host, node, pages, importance): the entropy of a node's contents and layouts on the host's pages.
 
-    0 if all pages agree, 1 if each page has something there that no other page has. A page
-    is judged by its rarest content at the node: the share of the other pages that have it
-    too. That share depends neither on the number of pages nor on that of near copies, which
-    count as one page. Its root is averaged, so that a few variants of a template still
-    count as one.
+    It is the mean entropy of samples of SAMPLE pages, from 0 if all pages agree to 1 if each
+    has something there that no other page has. A page is judged by its rarest content at the node
+    and the share of the other pages that have it too, so neither the number of pages nor that
+    of near copies, which count as one page, changes the importance.
     """
     single = features.join(copies, "page", "left").withColumn("page", F.coalesce("copy_of", "page"))
+    # A page's part of the entropy: the log of how rare its content is among SAMPLE pages, itself included.
+    share = F.when(F.col("pages") > 1, (F.col("n") - 1) / (F.col("pages") - 1)).otherwise(0.0)
+    rarity = sum(math.comb(SAMPLE - 1, k) * F.pow(share, F.lit(k)) * F.pow(1 - share, F.lit(SAMPLE - 1 - k))
+                 * math.log(SAMPLE / (k + 1), SAMPLE) for k in range(SAMPLE))
 
     def difference(column: str) -> DataFrame:
         held = single.select("host", "node", column, "page").distinct()
         shared = held.groupBy("host", "node", column).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         rarest = held.join(shared, ["host", "node", column], "left").groupBy("host", "node", "page") \
             .agg(F.min(F.coalesce("n", F.lit(1))).alias("n"))
-        pages = F.count(F.lit(1))
-        return rarest.groupBy("host", "node").agg(
-            pages.alias(f"{column}_pages"),
-            F.when(pages > 1, 1 - F.avg(F.sqrt(F.col("n") - 1)) / F.sqrt(pages - 1)).otherwise(1.0).alias(column))
+        alike = rarest.groupBy("host", "node", "n").agg(F.count(F.lit(1)).alias("times")) \
+            .withColumn("pages", F.sum("times").over(Window.partitionBy("host", "node")))
+        return alike.groupBy("host", "node").agg(
+            F.first("pages").alias(f"{column}_pages"),
+            (F.sum(rarity * F.col("times")) / F.first("pages")).alias(column))
 
     return difference("content").join(difference("layout"), ["host", "node"]).select(
         "host", "node", F.col("content_pages").alias("pages"),

@@ -26,8 +26,8 @@ from ledgerlens.llm.shared import scratch_path, stage
 
 #: Payloads below this size are always stored in full.
 MIN_REVISIT_BYTES = 1000
-#: Records in one archive file; a file is read as a whole by one task.
-RECORDS_PER_FILE = 4000
+#: Bytes after which an archive file ends, with the record that reaches them. A file is read as a whole by one task.
+FILE_BYTES = 32 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
 GZIP_START, VERSION = b"\x1f\x8b\x08", b"WARC/1."
@@ -95,16 +95,23 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per file. The writer ends it with the zero byte that its last member lacks here."""
+        members, size = [], 0
         for batch in batches:
-            members = [gzip_member(warc_record(*(x.as_py() for x in row)))[:-1]
-                       for row in zip(*batch.columns, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+            for row in zip(*batch.columns, strict=True):
+                members.append(gzip_member(warc_record(*(x.as_py() for x in row))))
+                size += len(members[-1])
+                if size >= FILE_BYTES:
+                    yield pa.RecordBatch.from_pydict({"file": pa.array([b"".join(members)[:-1]], pa.binary())})
+                    members, size = [], 0
+        if members:
+            yield pa.RecordBatch.from_pydict({"file": pa.array([b"".join(members)[:-1]], pa.binary())})
 
     pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                  F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("html")) \
         .join(revisits(pages, id_col, html_col, min_bytes), "id", "left") \
-        .mapInArrow(pack, "member binary").select(F.col("member").cast("string")) \
-        .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        .mapInArrow(pack, "file binary").select(F.col("file").cast("string")) \
+        .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
 
 
 def inflate(data: bytes, start: int) -> tuple[bytes, int | None]:

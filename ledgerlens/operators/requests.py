@@ -49,36 +49,46 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-# Upper bound on the options of one dimension that may be inlined as literals.
-MAX_OPTIONS = 100_000
+# Dimensions with more options than this are compared by a join, not as literals.
+MAX_OPTIONS = 10_000
 
 
 def option_lists(metrics: DataFrame) -> dict[str, list[str]]:
     """Filter options per dimension, as the dashboard loads them once.
 
-    These are the distinct values of three enum-like columns; the count is
-    checked before anything is collected.
+    A dimension with more than MAX_OPTIONS has no entry: its options stay a table.
     """
     opts = filter_options(metrics)
     sizes = {r["dimension"]: r["count"] for r in opts.groupBy("dimension").count().collect()}
-    too_many = {d: n for d, n in sizes.items() if n > MAX_OPTIONS}
-    if too_many:
-        raise ValueError(f"filter dimensions with too many options: {too_many}")
-    out: dict[str, list[str]] = {d: [] for d in LIST_DIMENSIONS.values()}
-    for r in opts.collect():
+    out: dict[str, list[str]] = {d: [] for d in LIST_DIMENSIONS.values() if sizes.get(d, 0) <= MAX_OPTIONS}
+    for r in opts.where(F.col("dimension").isin(list(out))).collect():
         out[r["dimension"]].append(r["value"])
     return {d: sorted(v) for d, v in out.items()}
 
 
+def drop_full_lists(requests: DataFrame, options: DataFrame, column: str) -> DataFrame:
+    """Requests with ``column`` NULL where it names every row of ``options`` (value).
+
+    Only lists at least as long as the options can do so; those alone are joined.
+    """
+    count = options.count()
+    long_lists = requests.where(F.size(F.array_distinct(column)) >= count).select(column).distinct()
+    full = (long_lists.select(column, F.explode(F.array_distinct(column)).alias("value")).join(options, "value")
+            .groupBy(column).agg(F.count(F.lit(1)).alias("named")).where(F.col("named") == count)
+            .select(column, F.lit(True).alias("is_full")))
+    return (requests.join(full, column, "left")
+            .withColumn(column, F.when(F.col("is_full").isNull(), F.col(column))).select(*requests.columns))
+
+
 def _string_array(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<string>") if values \
         else F.array().cast("array<string>")
 
 
-def canonical_list(listed: Column, options: Column) -> Column:
-    """NULL for no filter (NULL, empty, or covering every option); else sorted distinct."""
+def canonical_list(listed: Column, options: Column | None) -> Column:
+    """NULL for no filter (NULL, empty, or covering every option if given); else sorted distinct."""
     distinct = F.array_sort(F.array_distinct(listed))
-    covers = F.size(F.array_except(options, distinct)) == 0
+    covers = F.size(F.array_except(options, distinct)) == 0 if options is not None else F.lit(False)
     return (F.when(listed.isNull() | (F.size(listed) == 0), F.lit(None))
             .when(covers, F.lit(None))
             .otherwise(distinct))
@@ -92,9 +102,12 @@ def normalize_selection(requests: DataFrame, metrics: DataFrame,
     """
     reqs = dedupe_requests(requests)
     opts = options if options is not None else option_lists(metrics)
+    for c, d in LIST_DIMENSIONS.items():
+        if d not in opts:
+            reqs = drop_full_lists(reqs, filter_options(metrics, [d]).select("value"), c)
     return reqs.select(
         *[c for c in reqs.columns if c not in LIST_DIMENSIONS],
-        *[canonical_list(F.col(c), _string_array(opts.get(d, []))).alias(c)
+        *[canonical_list(F.col(c), _string_array(opts[d]) if d in opts else None).alias(c)
           for c, d in LIST_DIMENSIONS.items()])
 
 

@@ -305,9 +305,9 @@ def filter_options(spark: SparkSession, base: str) -> DataFrame:
     return segments.filter_options(_book(spark, base).metrics).orderBy("dimension", "value")
 
 
-def segment_filter(spark: SparkSession, base: str, sel=None) -> DataFrame:
-    b = _book(spark, base)
-    return segments.segment_filter(b.metrics, sel if sel is not None else EXAMPLE_SELECTION)
+def segment_filter(spark: SparkSession, base: str, sel=EXAMPLE_SELECTION) -> DataFrame:
+    """The accounts of a segment: by default of an example view; with ``sel=None`` all of them."""
+    return segments.segment_filter(_book(spark, base).metrics, sel)
 
 
 def nonnegative_balances(spark: SparkSession, base: str) -> DataFrame:

@@ -125,3 +125,11 @@ def test_cell_method_matches_ranked_method(spark, data_root):
     cells_way = cc.selection_concentration(sel_cells, st)
     ranked_way = rq._ranked_concentration(pairs, metrics, dims)
     assert diff(cells_way.collect(), ranked_way.collect()) == ""
+
+
+def test_many_options_are_compared_by_a_join(spark, monkeypatch):
+    requests, metrics = _requests(spark), edge_metrics(spark)
+    want = rq.normalize_selection(requests, metrics).collect()
+    monkeypatch.setattr(rq, "MAX_OPTIONS", 0)
+    assert rq.option_lists(metrics) == {}
+    assert diff(rq.normalize_selection(requests, metrics).collect(), want) == ""

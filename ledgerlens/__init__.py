@@ -15,6 +15,15 @@ Sub-packages:
 * ``operators`` -- relational building blocks (ranking, concentration, segments, checks)
 * ``plans``     -- the modelled layer and the jobs built from the operators
 * ``streaming`` -- Structured Streaming forms of the request-log jobs
+
+Functions that run inside Spark tasks travel with the job, so the workers need no
+copy of the package on their path.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -15,6 +15,7 @@ from ledgerlens.functions.exprs import safe_ratio
 from ledgerlens.operators.book_history import (
     changes_of, first_dates, metrics_periods, totals_by_date, with_customers)
 from ledgerlens.operators.ranking import SortKey, weighted_rank
+from ledgerlens.session import write_scratch
 from ledgerlens.sources.schema import ACCOUNT_ID, PROFILE_CUSTOMER_ID
 
 PAIR = ["customer_id", "account_id"]
@@ -34,8 +35,8 @@ def first_deliveries(extracts: DataFrame) -> DataFrame:
     first = extracts.groupBy("source_file").agg(F.min(F.struct("delivered_at", "delivery_id")).alias("d")) \
         .select("source_file", "d.*")
     ranked = weighted_rank(first, [SortKey("delivered_at"), SortKey("delivery_id")])
-    return ranked.select("source_file", "delivery_id", (F.col("rank_before") + 1).alias("place")) \
-        .join(first_dates(extracts), "source_file")
+    return write_scratch(ranked.select("source_file", "delivery_id", (F.col("rank_before") + 1).alias("place"))
+                         .join(first_dates(extracts), "source_file"), "first-deliveries")
 
 
 def entering_lines(records: DataFrame, deliveries: DataFrame, figures: dict[str, str] | None = None) -> DataFrame:
@@ -84,9 +85,9 @@ def figures_by_delivery(records: DataFrame, extracts: DataFrame) -> tuple[DataFr
     keyed = F.col("customer_id").isNotNull() & F.col("account_id").isNotNull()
     until = F.coalesce(F.when(keyed, F.lead("place").over(pair)), F.lit(STILL_THERE))
     flow = F.col("deposits") - F.col("withdrawals")
-    periods = entering_lines(records, deliveries, FIGURES).select(
+    periods = write_scratch(entering_lines(records, deliveries, FIGURES).select(
         *PAIR, *FIGURES, flow.alias("net_flow"), F.lit(0).alias("book"),
-        F.col("place").alias("valid_from"), until.alias("valid_to"))
+        F.col("place").alias("valid_from"), until.alias("valid_to")), "book-deliveries")
     places = deliveries.select("place", "delivery_id")
     order = sorted(row.place for row in places.select("place").collect())
     measures = ["balance", "loan_amount", "net_flow", "interest_rate"]
@@ -95,7 +96,7 @@ def figures_by_delivery(records: DataFrame, extracts: DataFrame) -> tuple[DataFr
     def after_each(changes: DataFrame, by: str, weight: str) -> DataFrame:
         sums = _sums({c: F.col(c) for c in measures[:3]}) | {
             "weighted": F.coalesce(rate * F.col(weight), F.lit(0)) * F.col("copies").cast("decimal(9,0)")}
-        totals = totals_by_date(changes, order, [by], {}, {"accounts": F.col("copies"), **sums})
+        totals = totals_by_date(write_scratch(changes, "figure-changes"), order, [by], {}, {"accounts": F.col("copies"), **sums})
         return totals.join(places, F.col("as_of_date") == F.col("place"))
 
     def total(name: str, kind: str) -> Column:

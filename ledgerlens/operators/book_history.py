@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.exprs import safe_ratio
 from ledgerlens.operators.ranking import ROWS_PER_BUCKET, SortKey, bucket_expression, choose_buckets, key_struct
@@ -120,13 +121,16 @@ def totals_by_date(changes: DataFrame, dates: Sequence, by: Sequence[str],
                    flows: dict[str, Column], levels: dict[str, Column]) -> DataFrame:
     """One row per group and date of `dates`, from the first date to the last.
 
-    Dates may also be numbers, such as places in an order of deliveries. `flows` are summed over the changes of the date itself, `levels` over all changes up to
+    Dates may also be numbers, such as places in an order of deliveries, and then come as a
+    list or a range. `flows` are summed over the changes of the date itself, `levels` over all changes up to
     it; each level also has its value at the date before, as `<name>_before`.
     """
     summed = changes.groupBy(*by, "as_of_date").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in {**flows, **levels}.items()])
     kind = changes.schema["as_of_date"].dataType.simpleString()
-    every_date = F.explode(F.array(*[F.lit(d) for d in dates]).cast(f"array<{kind}>")).alias("as_of_date")
+    all_dates = (F.sequence(F.lit(dates[0]), F.lit(dates[-1])) if isinstance(dates, range) and dates
+                 else F.array(*[F.lit(d) for d in dates]))
+    every_date = F.explode(all_dates.cast(f"array<{kind}>")).alias("as_of_date")
     blank = summed.select(*by).distinct().select(
         *by, every_date, *[F.lit(0).cast(summed.schema[c].dataType).alias(c) for c in (*flows, *levels)])
     by_date = summed.unionByName(blank).groupBy(*by, "as_of_date").agg(
@@ -192,7 +196,7 @@ def _daily(changes: pd.DataFrame, days: np.ndarray) -> Iterator[tuple[int, np.nd
         yield int(day), values / 100, there
 
 
-def concentration_over_time(changes: DataFrame, dates: Sequence[dt.date], by: Sequence[str] = (),
+def concentration_over_time(changes: DataFrame, dates: Sequence, by: Sequence[str] = (),
                             rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Accounts, top-tenth share and Gini of non-negative balances per group and date.
 
@@ -200,9 +204,11 @@ def concentration_over_time(changes: DataFrame, dates: Sequence[dt.date], by: Se
     of neighbouring balances. A bucket reports its rows, total and rank-weighted total for
     every date, from which the group's Gini and the bucket where its top tenth begins follow;
     only that bucket is then ranked. Rows are never repeated for each date. A date on which
-    a group has no such balance is left out; shares of a zero total are null.
+    a group has no such balance is left out; shares of a zero total are null. Dates may also
+    be whole numbers.
     """
-    days = np.array([(d - dt.date(1970, 1, 1)).days for d in dates], np.int64)
+    dated = isinstance(changes.schema["as_of_date"].dataType, T.DateType)
+    days = np.array([(d - dt.date(1970, 1, 1)).days for d in dates] if dated else dates, np.int64)
     by = list(by)
     known = write_scratch(changes.where("balance >= 0").groupBy(*by, "balance", "as_of_date")
                           .agg(F.sum("copies").alias("copies")).where("copies <> 0"), "balance-changes")
@@ -210,7 +216,7 @@ def concentration_over_time(changes: DataFrame, dates: Sequence[dt.date], by: Se
     bounds = choose_buckets(keyed, "key", known.count(), rows_per_bucket)
     buckets = keyed.select(
         *by, bucket_expression(F.col("key"), bounds).alias("bucket"), (F.col("balance") * 100).cast("long").alias("cents"),
-        F.unix_date("as_of_date").alias("day"), "copies")
+        (F.unix_date("as_of_date") if dated else F.col("as_of_date").cast("int")).alias("day"), "copies")
     groups = [*by, "bucket"]
     kinds = ", ".join(f"`{c}` {buckets.schema[c].dataType.simpleString()}" for c in groups)
 
@@ -251,7 +257,7 @@ def concentration_over_time(changes: DataFrame, dates: Sequence[dt.date], by: Se
     return tops.groupBy(*by, "day").agg(
         F.sum("n").alias("accounts"), F.sum("total").alias("total"), F.sum("part").alias("top"),
         F.sum(F.col("below") * F.col("total") + F.col("ranked")).alias("ranked")).select(
-        *by, F.date_from_unix_date("day").alias("as_of_date"), "accounts",
+        *by, (F.date_from_unix_date("day") if dated else F.col("day")).alias("as_of_date"), "accounts",
         safe_ratio(F.col("top"), total).alias("top_10_share"),
         F.when(total > 0, 2 * F.col("ranked") / (n * total) - (n + 1) / n).alias("gini"))
 
@@ -271,10 +277,15 @@ def concentration_history(records: DataFrame, extracts: DataFrame, by: str = "re
 
 def headline_history(records: DataFrame, extracts: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Accounts, balance, net flow, top-tenth share and Gini of the whole book at every extract date."""
-    dates = extract_dates(extracts)
-    periods = write_scratch(book_periods(records, extracts).withColumns(
+    return headline_figures(book_periods(records, extracts), extract_dates(extracts), OPEN_END, rows_per_bucket)
+
+
+def headline_figures(periods: DataFrame, dates: Sequence, open_end, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The headline figures at each of `dates`, for lines that are in the book from valid_from until valid_to."""
+    periods = write_scratch(periods.withColumns(
         {"book": F.lit(0), "net_flow": F.col("deposits") - F.col("withdrawals")}), "book-periods")
-    changes = write_scratch(changes_of(metrics_periods(periods, "book", ["balance", "net_flow"])), "metrics-changes")
+    changes = write_scratch(
+        changes_of(metrics_periods(periods, "book", ["balance", "net_flow"]), open_end), "metrics-changes")
     copies = F.col("copies").cast("decimal(10,0)")
     known = lambda c: F.when(F.col(c).isNotNull(), F.col("copies")).otherwise(0)
     totals = totals_by_date(changes, dates, ["book"], {}, {

@@ -31,11 +31,14 @@ FIGURES = {
 
 
 def first_deliveries(extracts: DataFrame) -> DataFrame:
-    """(source_file, delivery_id, place, as_of_date) of each file's first delivery, numbered in order from 1."""
+    """Each file's first delivery, numbered in order from 1.
+
+    Columns: source_file, delivery_id, delivered_at, place, as_of_date.
+    """
     first = extracts.groupBy("source_file").agg(F.min(F.struct("delivered_at", "delivery_id")).alias("d")) \
         .select("source_file", "d.*")
     ranked = weighted_rank(first, [SortKey("delivered_at"), SortKey("delivery_id")])
-    return write_scratch(ranked.select("source_file", "delivery_id", (F.col("rank_before") + 1).alias("place"))
+    return write_scratch(ranked.select("source_file", "delivery_id", "delivered_at", (F.col("rank_before") + 1).alias("place"))
                          .join(first_dates(extracts), "source_file"), "first-deliveries")
 
 

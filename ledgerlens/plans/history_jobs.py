@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import book_history, change_feed, customer_history as customers
+from ledgerlens.operators import book_history, change_feed, customer_history as customers, restatements
 from ledgerlens.plans import release
 from ledgerlens.plans.book import Book
 from ledgerlens.session import job_folder, write_scratch
@@ -42,6 +42,12 @@ def concentration_history_by_region(spark: SparkSession, base: str) -> DataFrame
     return book_history.concentration_history(b.records, b.extracts)
 
 
+def kpi_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """The headline figures of each extract date as first known and after every later arrival."""
+    b = Book(spark, base)
+    return restatements.restated_figures(b.records, b.extracts)
+
+
 def append_by_delivery(table: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
     """Add the rows of deliveries that ``root`` doesn't hold yet, each delivery once.
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
-from ledgerlens.operators import book_history, change_feed, customer_history, segments
-from ledgerlens.plans import models
+from test_reference_sql import duck
+from ledgerlens.operators import book_history, change_feed, customer_history, restatements, segments
+from ledgerlens.plans import models, reference_sql
 from ledgerlens.plans.book import Book
 from ledgerlens.plans.history_jobs import append_by_delivery
 from ledgerlens.sources.landing import current_book
@@ -69,3 +70,27 @@ def test_the_feed_takes_each_delivery_once(spark, book, scratch):
     for _ in range(2):
         found = append_by_delivery(feed, deliveries, root)
     assert diff(found.collect(), feed.collect()) == ""
+
+
+def test_late_files_restate_earlier_dates(spark, book, scratch):
+    """Each extract cut into three files, some of which arrive after later dates were reported."""
+    part = lambda name, n: F.concat(name, F.lit("-"), n.cast("string"))
+    records = book.records.withColumn("source_file", part(F.col("source_file"), F.col("line_no") % 3))
+    days = {name: day for day, name in enumerate(sorted(r[0] for r in book.extracts.select("source_file").distinct().collect()))}
+    arrivals = [(10 * day + n, f"{name}-{n}", day, day + [0, 1, 9 - 3 * day][n]) for name, day in days.items() for n in range(3)]
+    again = [(99, *arrivals[0][1:3], 20)]
+    extracts = spark.createDataFrame(arrivals + again, "delivery_id long, source_file string, day int, arrival int").select(
+        "delivery_id", "source_file", F.date_add(F.lit("2026-03-01").cast("date"), F.col("day")).alias("as_of_date"),
+        F.date_add(F.lit("2026-03-02").cast("date"), F.col("arrival")).cast("timestamp").alias("delivered_at"),
+        F.lit(None).cast("long").alias("declared_rows"))
+    con = duck(os.path.dirname(book.records.inputFiles()[0].removeprefix("file:")))
+    for name, table in (("account_records", records), ("extract_files", extracts)):
+        folder = os.path.join(scratch, f"{name}-{uuid.uuid4().hex}")
+        table.write.parquet(folder)
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM '{folder}/*.parquet'")
+    want = con.execute(reference_sql.reference_sql("kpi_restatements")).fetchall()
+    found = restatements.restated_figures(records, extracts, rows_per_bucket=50).collect()
+    assert max(r.revision for r in found) >= 4 and diff(found, want) == ""
+    last = {r.as_of_date: r for r in sorted(found, key=lambda r: r.revision)}
+    by_date = book_history.headline_history(records, extracts).collect()
+    assert diff([tuple(r)[:1] + tuple(r)[4:] for r in last.values()], by_date) == ""

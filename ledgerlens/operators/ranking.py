@@ -39,21 +39,6 @@ SAMPLE_SEED = 7211
 EXPAND_CHUNK = 100_000
 
 
-# Inputs whose planned size is at most this many bytes are ranked in one
-# window partition. Without cost-based statistics Spark's plan sizes are upper
-# bounds (filters and aggregates keep their child's size), so a large input is
-# never mistaken for a small one.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-
-
-def plan_size_bound(df: DataFrame) -> int:
-    """Spark's planned size of ``df`` in bytes (an upper bound without CBO)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
 @dataclass(frozen=True)
 class SortKey:
     """One ascending sort column and where its NULLs go."""
@@ -165,8 +150,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = None,
                   measures: Sequence[str] = (), by: Sequence[str] = (),
                   rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS,
-                  small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+                  max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Exact prefix totals in key order, within each ``by`` group.
 
     Adds ``rank_before`` (total weight of rows strictly before the row; weight
@@ -177,15 +161,13 @@ def weighted_rank(df: DataFrame, keys: Sequence[SortKey], weight: str | None = N
     by = list(by)
     w = F.col(weight) if weight else F.lit(1).cast(T.LongType())
     keyed = df.withColumn("_rk", key_struct(df, [SortKey(c) for c in by] + list(keys)))
-    if plan_size_bound(keyed) <= small_input_bytes:
-        # Small enough for one window partition: no count, no sample.
-        bounds = []
-    else:
-        # The input is read three times (row count, key sample, ranking); keep
-        # it after the first pass. Lost blocks are recomputed from lineage.
-        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = keyed.count()
-        bounds = choose_buckets(keyed, "_rk", rows, rows_per_bucket, max_buckets)
+    # The input is read three times (row count, key sample, ranking); keep it
+    # after the first pass. Lost blocks are recomputed from lineage.
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = choose_buckets(keyed, "_rk", keyed.count(), rows_per_bucket, max_buckets)
+    if not bounds:
+        # One bucket's rows are cheap to compute again; don't hold storage for them.
+        keyed.unpersist()
     bucketed = keyed.withColumn("_bucket", bucket_expression(F.col("_rk"), bounds)
                                 if bounds else F.lit(0))
     # The struct key has served its purpose; keep it out of the shuffles.

@@ -453,7 +453,7 @@ def approx_gini(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_share_by_region(spark: SparkSession, base: str) -> DataFrame:
-    est = approx.approx_concentration(_book(spark, base).metrics, by=["region"])
+    est = approx.approx_top_share(_book(spark, base).metrics, by=["region"])
     return est.select("region", "top_10_share")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import concentration as conc, requests as rq
+from ledgerlens.operators.approx import approx_gini as estimated_gini
 from ledgerlens.plans import book_jobs, request_jobs
 from ledgerlens.plans.book import Book
 
@@ -30,6 +31,15 @@ def test_approx_gini_and_top_share(spark, base):
             assert abs(r["top_10_share"] - want) <= 0.01 * want
 
 
+@pytest.mark.parametrize("value", [
+    "1000 + id % 51 / 100", "if(id % 3 = 0, 70, id % 977)", "if(id = 7, 1e9, 5)", "exp(id / 900)", "42", "0", "null"])
+def test_approx_gini_holds_for_any_spread(spark, value):
+    """Narrow ranges, one value on a third of the rows, one very large value, long tails, all equal."""
+    df = spark.range(20_000).selectExpr(f"cast({value} as decimal(18,2)) as balance")
+    exact, approx = conc.gini(df).first()["gini"], estimated_gini(df).first()["gini"]
+    assert approx is None if exact is None else abs(approx - exact) <= 0.01 * exact + 1e-12
+
+
 def test_approx_quantiles_rank_error(spark, base):
     nn = conc.nonnegative(Book(spark, base).metrics)
     values = sorted(float(r[0]) for r in nn.select("balance").collect())

@@ -68,7 +68,7 @@ def _expected(requests_rows):
 def test_answers_match_plain_python(spark, method, options):
     reqs = _requests(spark)
     metrics = edge_metrics(spark)
-    got = rq.answer_requests(reqs, metrics, method=method, small_input_bytes=0,
+    got = rq.answer_requests(reqs, metrics, method=method,
                              **options).select(
         "request_id", "accounts", "total_balance", "weighted_avg_interest_rate", "avg_net_flow",
         "top_10_share", "gini").collect()

@@ -127,12 +127,13 @@ def row_violation(rule: Rule) -> Column:
     raise ValueError(f"{rule.check_kind} is not a row-level rule")
 
 
-def _failure_count(rule: Rule) -> Column:
-    """A row-level rule's failure count: failing rows, or for accepted_values the
-    number of distinct failing values."""
-    if rule.check_kind == "accepted_values":
-        return F.count_distinct(F.when(row_violation(rule), F.col(rule.columns[0])))
-    return F.count_if(row_violation(rule))
+def _unlisted_values(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """(rule_id, value) of each value outside its rule's accepted list; rows without any give nothing."""
+    found = F.array_compact(F.array(*[
+        F.when(row_violation(r), F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"),
+                                          F.col(r.columns[0]).cast("string").alias("value")))
+        for r in rules]))
+    return df.select(F.inline(found))
 
 
 def _grouped_failures(df: DataFrame, rule: Rule) -> DataFrame:
@@ -154,14 +155,23 @@ REPORT_SCHEMA = T.StructType([
 
 def quality_report(spark: SparkSession, models: Mapping[str, DataFrame],
                    rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: rule_id, model, check_kind, columns, failures, passed."""
+    """One row per rule: rule_id, model, check_kind, columns, failures, passed.
+
+    Failures are failing rows, or distinct failing values or keys for accepted_values and
+    the uniqueness rules. Only values outside their list are grouped, not whole columns.
+    """
     parts: list[DataFrame] = []
     by_model: dict[str, list[Rule]] = {}
+    listed: dict[str, list[Rule]] = {}
     for rule in rules:
         if rule.row_level:
-            by_model.setdefault(rule.model, []).append(rule)
+            group = listed if rule.check_kind == "accepted_values" else by_model
+            group.setdefault(rule.model, []).append(rule)
+    if listed:
+        unlisted = reduce(DataFrame.unionByName, [_unlisted_values(models[m], r) for m, r in listed.items()])
+        parts.append(unlisted.distinct().groupBy("rule_id").agg(F.count(F.lit(1)).alias("failures")))
     for model, model_rules in by_model.items():
-        counts = models[model].agg(*[_failure_count(r).alias(f"r{r.rule_id}")
+        counts = models[model].agg(*[F.count_if(row_violation(r)).alias(f"r{r.rule_id}")
                                      for r in model_rules])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"),
@@ -184,7 +194,7 @@ def quality_report(spark: SparkSession, models: Mapping[str, DataFrame],
     meta = spark.createDataFrame(
         [(r.rule_id, r.model, r.check_kind, ",".join(r.columns)) for r in rules],
         "rule_id long, model string, check_kind string, columns string")
-    return (meta.join(counts, "rule_id", "left")
+    return (meta.join(counts, "rule_id", "left").withColumn("failures", F.coalesce("failures", F.lit(0)))
             .select("rule_id", "model", "check_kind", "columns", "failures",
                     (F.col("failures") == 0).alias("passed")))
 

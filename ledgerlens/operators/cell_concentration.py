@@ -33,16 +33,18 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import (
-    SortKey, bucket_expression, choose_buckets, key_struct, weighted_rank)
+from ledgerlens.operators.ranking import SortKey, weighted_rank
 
 # Largest cell count for which D (cells^2 doubles) is broadcast: 2048 cells is 32 MiB.
 MAX_CELLS = 2048
-# Largest cells x buckets table broadcast for the top-set search.
+# Largest cells x buckets table broadcast for the top-set search, and the most buckets:
+# books with more cells or values get larger buckets.
 MAX_CELL_BUCKETS = 4_000_000
+MAX_BUCKETS = 4096
 SWEEP_CHUNK = 2048
 TOP_FRACTION = Decimal("0.10")
 # Values per fine bucket: the top-set search ranks one such bucket per segment.
@@ -107,10 +109,18 @@ def _sweep(cells: int, start_n, start_t):
     return run
 
 
+def value_bounds(values: DataFrame, buckets: int) -> list[float]:
+    """Distinct bounds that cut the values ``v`` into about equal buckets, at most so many."""
+    if buckets <= 1:
+        return []
+    cuts = values.approxQuantile("v", [b / buckets for b in range(1, buckets)], 0.25 / buckets)
+    return sorted(set(cuts))
+
+
 def cell_structures(metrics: DataFrame, dims: list[str],
                     rows_per_bucket: int = VALUES_PER_BUCKET,
                     values_per_sweep: int = VALUES_PER_SWEEP) -> dict | None:
-    """Cell ids, value buckets, D and per-bucket totals; None when bounds are exceeded."""
+    """Cell ids, value buckets, D and per-bucket totals; None beyond MAX_CELLS cells."""
     ids = cell_index(metrics, dims).persist(StorageLevel.MEMORY_AND_DISK)
     cells = ids.count()
     if cells > MAX_CELLS:
@@ -121,26 +131,23 @@ def cell_structures(metrics: DataFrame, dims: list[str],
         term = nonneg[d].eqNullSafe(ids[d])
         cond = term if cond is None else cond & term
     values = (nonneg.join(ids, cond).groupBy("cell_id", nonneg["balance"])
-              .agg(F.count(F.lit(1)).alias("h")))
-    keyed = values.withColumn("_rk", key_struct(values, [SortKey("balance")])) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    rows = keyed.count()
-    bounds = choose_buckets(keyed, "_rk", rows, rows_per_bucket)
+              .agg(F.count(F.lit(1)).cast("double").alias("h"))
+              .withColumn("v", F.col("balance").cast("double"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    rows = values.count()
+    bounds = value_bounds(values, min(MAX_BUCKETS, MAX_CELL_BUCKETS // max(1, cells),
+                                      math.ceil(rows / rows_per_bucket)))
     buckets = len(bounds) + 1
-    if cells * buckets > MAX_CELL_BUCKETS:
-        return None
-    bucketed = (keyed.withColumn("bucket", bucket_expression(F.col("_rk"), bounds)
-                                 if bounds else F.lit(0))
-                .select("cell_id", "bucket", "balance", F.col("h").cast("double").alias("h"),
-                        F.col("balance").cast("double").alias("v"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    bucketed = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="v", outputCol="bucket") \
+        .transform(values).withColumn("bucket", F.col("bucket").cast("int")) if bounds \
+        else values.withColumn("bucket", F.lit(0))
     totals = (bucketed.groupBy("bucket", "cell_id")
-              .agg(F.sum("h").alias("n"), F.sum(F.col("h") * F.col("v")).alias("t")).collect())
+              .agg(F.sum("h").alias("n"), F.sum(F.col("h") * F.col("v")).alias("t")).toArrow())
     cb_n = np.zeros((cells, buckets))
     cb_t = np.zeros((cells, buckets))
-    for r in totals:
-        cb_n[r["cell_id"], r["bucket"]] = r["n"]
-        cb_t[r["cell_id"], r["bucket"]] = r["t"]
+    place = (totals["cell_id"].to_numpy(), totals["bucket"].to_numpy())
+    cb_n[place] = totals["n"].to_numpy()
+    cb_t[place] = totals["t"].to_numpy()
     sc = metrics.sparkSession.sparkContext
     start_n = sc.broadcast(np.cumsum(cb_n, axis=1) - cb_n)
     start_t = sc.broadcast(np.cumsum(cb_t, axis=1) - cb_t)

@@ -3,7 +3,9 @@
 A request selects a segment by three lists (risk tiers, regions, account
 types). Requests are answered per distinct canonical selection, not per
 request: many requests share a selection (a wallboard cycles a few views), so
-each segment is computed once and joined back to its requests.
+each segment is computed once and joined back to its requests. The log itself
+is shuffled as pairs of numbers only: each distinct combination of lists gets a
+number first.
 
 Answering a selection uses the book's cells (distinct risk/region/type
 triples). Additive measures are summed from per-cell totals; the
@@ -28,6 +30,7 @@ from ledgerlens.operators.cell_concentration import cell_structures, selection_c
 from ledgerlens.operators.concentration import concentration_from_runs, value_runs
 from ledgerlens.operators.ranking import SortKey, weighted_rank
 from ledgerlens.operators.segments import filter_options
+from ledgerlens.session import write_scratch
 
 BALANCE_SUM = T.DecimalType(28, 2)
 FLOW_SUM = T.DecimalType(29, 2)
@@ -51,6 +54,8 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 # Dimensions with more options than this are compared by a join, not as literals.
 MAX_OPTIONS = 10_000
+# Up to this many distinct combinations of lists are broadcast to the log; more are shuffled.
+BROADCAST_LISTS = 100_000
 
 
 def option_lists(metrics: DataFrame) -> dict[str, list[str]]:
@@ -100,7 +105,12 @@ def normalize_selection(requests: DataFrame, metrics: DataFrame,
 
     ``options`` defaults to the book's filter options (see :func:`option_lists`).
     """
-    reqs = dedupe_requests(requests)
+    return canonical_selections(dedupe_requests(requests), metrics, options)
+
+
+def canonical_selections(reqs: DataFrame, metrics: DataFrame,
+                         options: dict[str, list[str]] | None = None) -> DataFrame:
+    """The rows with their three lists made canonical."""
     opts = options if options is not None else option_lists(metrics)
     for c, d in LIST_DIMENSIONS.items():
         if d not in opts:
@@ -116,6 +126,25 @@ def selection_counts(normalized: DataFrame) -> DataFrame:
     return normalized.groupBy(*SELECTION).agg(F.count(F.lit(1)).alias("n_requests"))
 
 
+def listed_selections(requests: DataFrame, metrics: DataFrame,
+                      options: dict[str, list[str]] | None = None) -> DataFrame:
+    """Each distinct combination of lists: list_id, the lists as sent (``listed_*``) and canonical."""
+    sent = [F.col(c).alias(f"listed_{c}") for c in SELECTION]
+    lists = canonical_selections(requests.select(*sent, *SELECTION).distinct(), metrics, options)
+    return write_scratch(lists.withColumn("list_id", F.monotonically_increasing_id()), "request-lists")
+
+
+def _broadcast_lists(by_list: DataFrame, lists: DataFrame) -> DataFrame:
+    return F.broadcast(by_list) if lists.count() <= BROADCAST_LISTS else by_list
+
+
+def numbered_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """(request_id, list_id) of each row of the log, retries included."""
+    sent = _broadcast_lists(lists.select("list_id", *[f"listed_{c}" for c in SELECTION]), lists)
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"listed_{c}")) for c in SELECTION])
+    return requests.select("request_id", *SELECTION).join(sent, same).select("request_id", "list_id")
+
+
 def book_cells(metrics: DataFrame) -> DataFrame:
     """Additive measures per cell (risk, region, type), NULL values their own cells."""
     dims = list(LIST_DIMENSIONS.values())
@@ -266,24 +295,34 @@ def _ranked_concentration(pairs: DataFrame, metrics: DataFrame, dims: list[str],
 def selection_answers(requests: DataFrame, metrics: DataFrame, method: str = "cells",
                       **rank_options) -> DataFrame:
     """Each distinct canonical selection once, with n_requests and its answers."""
-    counted = selection_counts(normalize_selection(requests, metrics))
+    lists = listed_selections(requests, metrics)
+    asked = dedupe_requests(numbered_requests(requests, lists)).groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("n_requests"))
+    counted = write_scratch(lists.join(asked, "list_id").groupBy(*SELECTION).agg(
+        F.sum("n_requests").alias("n_requests")), "selection-counts")
     return answer_selections(counted, metrics, method, **rank_options).select(
         *SELECTION, "n_requests", *ANSWER_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, metrics: DataFrame,
                     options: dict[str, list[str]] | None = None, method: str = "cells",
-                    prepared: PreparedBook | None = None, **rank_options) -> DataFrame:
-    """One answer row per distinct request_id."""
+                    prepared: PreparedBook | None = None, distinct: bool = False,
+                    **rank_options) -> DataFrame:
+    """One answer row per distinct request_id.
+
+    ``distinct`` tells that the requests hold no retries, so none are looked for.
+    """
     if prepared is not None and options is None:
         options = prepared.options
-    normalized = (normalize_selection(requests, metrics, options)
-                  .select("request_id", *SELECTION).persist(StorageLevel.MEMORY_AND_DISK))
-    answers = answer_selections(normalized.select(*SELECTION).distinct(), metrics, method,
-                                prepared, **rank_options)
-    n, a = normalized.alias("n"), answers.alias("a")
-    return n.join(a, _null_safe(n, a, SELECTION), "left").select(
-        F.col("n.request_id"), *[F.col(f"a.{m}") for m in ANSWER_COLUMNS])
+    lists = listed_selections(requests, metrics, options)
+    n = lists.alias("n")
+    a = answer_selections(lists.select(*SELECTION).distinct(), metrics, method, prepared,
+                          **rank_options).alias("a")
+    answers = write_scratch(n.join(a, _null_safe(n, a, SELECTION), "left").select(
+        F.col("n.list_id"), *[F.col(f"a.{m}") for m in ANSWER_COLUMNS]), "list-answers")
+    asked = numbered_requests(requests, lists)
+    return (asked if distinct else dedupe_requests(asked)).join(
+        _broadcast_lists(answers, lists), "list_id").select("request_id", *ANSWER_COLUMNS)
 
 
 def session_activity(requests: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -133,3 +133,16 @@ def test_many_options_are_compared_by_a_join(spark, monkeypatch):
     monkeypatch.setattr(rq, "MAX_OPTIONS", 0)
     assert rq.option_lists(metrics) == {}
     assert diff(rq.normalize_selection(requests, metrics).collect(), want) == ""
+
+
+def test_many_cells_and_values_get_larger_buckets(spark, monkeypatch):
+    from ledgerlens.operators import cell_concentration as cc
+
+    monkeypatch.setattr(cc, "MAX_CELL_BUCKETS", 40)
+    metrics = edge_metrics(spark)
+    found = cc.cell_structures(metrics, list(rq.LIST_DIMENSIONS.values()), rows_per_bucket=1)
+    assert found is not None and found["cells"] * found["buckets"] <= max(40, found["cells"])
+    reqs = _requests(spark)
+    got = rq.answer_requests(reqs, metrics).select("request_id", "accounts", "total_balance", "weighted_avg_interest_rate",
+                                                   "avg_net_flow", "top_10_share", "gini").collect()
+    assert diff(got, _expected(reqs.collect())) == ""

@@ -146,3 +146,13 @@ def test_many_cells_and_values_get_larger_buckets(spark, monkeypatch):
     got = rq.answer_requests(reqs, metrics).select("request_id", "accounts", "total_balance", "weighted_avg_interest_rate",
                                                    "avg_net_flow", "top_10_share", "gini").collect()
     assert diff(got, _expected(reqs.collect())) == ""
+
+
+def test_selections_are_counted_on_numbers(spark):
+    reqs, metrics = _requests(spark), edge_metrics(spark)
+    lists = rq.listed_selections(reqs, metrics)
+    asked = rq.numbered_requests(reqs, lists)
+    assert dict(asked.dtypes) == {"request_id": "bigint", "list_id": "bigint"} and asked.count() == reqs.count()
+    want = rq.selection_counts(rq.normalize_selection(reqs, metrics)).collect()
+    got = rq.selection_answers(reqs, metrics).select(*rq.SELECTION, "n_requests").collect()
+    assert diff(got, want) == ""

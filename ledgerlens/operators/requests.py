@@ -134,15 +134,21 @@ def listed_selections(requests: DataFrame, metrics: DataFrame,
     return write_scratch(lists.withColumn("list_id", F.monotonically_increasing_id()), "request-lists")
 
 
-def _broadcast_lists(by_list: DataFrame, lists: DataFrame) -> DataFrame:
+def broadcast_lists(by_list: DataFrame, lists: DataFrame) -> DataFrame:
+    """``by_list``, a table by list_id, marked for broadcast unless there are too many lists."""
     return F.broadcast(by_list) if lists.count() <= BROADCAST_LISTS else by_list
 
 
-def numbered_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """(request_id, list_id) of each row of the log, retries included."""
-    sent = _broadcast_lists(lists.select("list_id", *[f"listed_{c}" for c in SELECTION]), lists)
+def numbered_requests(requests: DataFrame, lists: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """(request_id, list_id) of each row of the log, retries included.
+
+    With ``keep_unknown``, requests whose lists have no number stay and carry their lists.
+    """
+    sent = broadcast_lists(lists.select("list_id", *[f"listed_{c}" for c in SELECTION]), lists)
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"listed_{c}")) for c in SELECTION])
-    return requests.select("request_id", *SELECTION).join(sent, same).select("request_id", "list_id")
+    joined = requests.select("request_id", *SELECTION).join(sent, same, "left" if keep_unknown else "inner")
+    unknown = [F.when(F.col("list_id").isNull(), F.col(c)).alias(c) for c in SELECTION]
+    return joined.select("request_id", "list_id", *(unknown if keep_unknown else []))
 
 
 def book_cells(metrics: DataFrame) -> DataFrame:
@@ -322,7 +328,7 @@ def answer_requests(requests: DataFrame, metrics: DataFrame,
         F.col("n.list_id"), *[F.col(f"a.{m}") for m in ANSWER_COLUMNS]), "list-answers")
     asked = numbered_requests(requests, lists)
     return (asked if distinct else dedupe_requests(asked)).join(
-        _broadcast_lists(answers, lists), "list_id").select("request_id", *ANSWER_COLUMNS)
+        broadcast_lists(answers, lists), "list_id").select("request_id", *ANSWER_COLUMNS)
 
 
 def session_activity(requests: DataFrame, metrics: DataFrame) -> DataFrame:

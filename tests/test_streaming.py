@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
+from fixtures import edge_metrics
 from ledgerlens.operators import requests as rq
 from ledgerlens.plans import reference_sql
 from ledgerlens.plans.book import Book
@@ -116,3 +117,25 @@ def test_late_files_and_retries_are_counted_once_across_restarts(spark, scratch)
     assert counted.agg(F.sum("requests")).first()[0] == 6
     found = rs.read_complete(spark, bursts.output).select("session_id", "requests").collect()
     assert sorted(map(tuple, found)) == [(1, 1), (1, 1), (1, 2), (2, 2)]
+
+
+def test_answer_stream_takes_unseen_lists_and_keeps_its_state_on_disk(spark, scratch):
+    landing, folders, metrics = os.path.join(scratch, f"landing-{uuid.uuid4().hex}"), _stream_folder(scratch), edge_metrics(spark)
+    first, later = _requests(spark, [(1, 1, 0, 0), (2, 1, 5, 0)]), _requests(spark, [(2, 1, 5, 0), (3, 1, 9, 0)]) \
+        .withColumn("regions", F.when(F.col("request_id") == 3, F.array(F.lit("North"))))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        first.coalesce(1).write.parquet(landing)
+        query = rs.start_answer_stream(spark, landing, metrics, folders)
+        query.processAllAvailable()
+        later.coalesce(1).write.mode("append").parquet(landing)
+        rs.run_to_end(query)
+        assert spark.conf.get(provider).endswith("HDFSBackedStateStoreProvider")
+    finally:
+        spark.conf.set(provider, before)
+    with open(os.path.join(folders.checkpoint, "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    want = rq.answer_requests(first.unionByName(later), metrics)
+    assert diff(rs.read_answers(spark, folders).select(*want.columns).collect(), want.collect()) == ""

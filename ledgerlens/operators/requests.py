@@ -193,6 +193,21 @@ def selection_cells(selections: DataFrame, cells: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def merge_unnamed_values(metrics: DataFrame, selections: DataFrame) -> DataFrame:
+    """The metrics with NULL for every dimension value that no selection lists.
+
+    A selection either lists values of a dimension or takes all of them, so it treats
+    unlisted values like NULL. Rare spellings in the book then make no cells of their own.
+    """
+    merged = {}
+    for c, d in LIST_DIMENSIONS.items():
+        listed = selections.select(F.explode(c).alias(d)).distinct()
+        named = [r[d] for r in metrics.select(d).distinct().join(listed, d, "left_semi").limit(MAX_OPTIONS + 1).collect()]
+        if len(named) <= MAX_OPTIONS:
+            merged[d] = F.when(F.col(d).isin(named), F.col(d))
+    return metrics.withColumns(merged)
+
+
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
@@ -236,10 +251,13 @@ def answer_selections(selections: DataFrame, metrics: DataFrame, method: str = "
     ``method`` picks how top share and Gini are found: ``"cells"`` combines
     per-cell structures (see :mod:`ledgerlens.operators.cell_concentration`)
     and falls back to ``"ranked"`` (rank every selection's merged balances)
-    when the book has more cells than that method broadcasts.
+    when the book has more cells than that method broadcasts. Without a prepared
+    book, only values that the selections list make cells.
     """
     dims = list(LIST_DIMENSIONS.values())
     ids = selection_ids(selections)
+    if prepared is None:
+        metrics = merge_unnamed_values(metrics, selections)
     cells = prepared.cells if prepared is not None else book_cells(metrics)
     pairs = selection_cells(ids, cells).select("sel_id", *dims)
 

@@ -156,3 +156,23 @@ def test_selections_are_counted_on_numbers(spark):
     want = rq.selection_counts(rq.normalize_selection(reqs, metrics)).collect()
     got = rq.selection_answers(reqs, metrics).select(*rq.SELECTION, "n_requests").collect()
     assert diff(got, want) == ""
+
+
+def test_values_that_no_request_lists_make_no_cells(spark, monkeypatch):
+    from ledgerlens.operators import cell_concentration as cc
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up requests: the book has more cells than allowed, but they list two of its values.
+    reqs = spark.createDataFrame([(k, 1, t, t, None, region, kind) for k, (region, kind) in enumerate([
+        (["North"], None), (["North"], ["savings"]), (None, ["savings"]), (None, None), (["North"], None)])], REQUEST_SCHEMA)
+    metrics = edge_metrics(spark)
+    assert rq.book_cells(metrics).count() > 4
+    monkeypatch.setattr(cc, "MAX_CELLS", 4)
+    monkeypatch.setattr(rq, "_ranked_concentration", None)  # ranks each selection's balances anew
+    got = rq.selection_answers(reqs, metrics).collect()
+    want = {("['North']", "None"): (0, 2), ("['North']", "['savings']"): (1, 1), ("None", "['savings']"): (2, 1), ("None", "None"): (3, 1)}
+    places = [want[str(r.regions), str(r.account_types)] for r in got]
+    assert [r.n_requests for r in got] == [n for _, n in places]
+    answers = [(k, r.accounts, r.total_balance, r.weighted_avg_interest_rate, r.avg_net_flow, r.top_10_share, r.gini)
+               for (k, _), r in zip(places, got)]
+    assert diff(answers, _expected(reqs.collect())[:4]) == ""

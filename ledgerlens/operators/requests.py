@@ -255,11 +255,12 @@ def answer_selections(selections: DataFrame, metrics: DataFrame, method: str = "
     book, only values that the selections list make cells.
     """
     dims = list(LIST_DIMENSIONS.values())
-    ids = selection_ids(selections)
+    # Each of these is read many times: written once, they keep later plans small.
+    ids = write_scratch(selection_ids(selections), "selection-ids")
     if prepared is None:
         metrics = merge_unnamed_values(metrics, selections)
-    cells = prepared.cells if prepared is not None else book_cells(metrics)
-    pairs = selection_cells(ids, cells).select("sel_id", *dims)
+    cells = prepared.cells if prepared is not None else write_scratch(book_cells(metrics), "book-cells")
+    pairs = write_scratch(selection_cells(ids, cells).select("sel_id", *dims), "selection-cells")
 
     p, c = pairs.alias("p"), cells.alias("c")
     matched = p.join(c, _null_safe(p, c, dims))

@@ -1,12 +1,22 @@
 """Releases of all models: held back on failing keys, switched as a whole."""
 
+import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import diff
+from fixtures import EDGE_ROWS, staged_row
+from ledgerlens.operators import model_history, quality
+from ledgerlens.operators.ranking import SortKey
+from ledgerlens.plans import models as m
 from ledgerlens.plans import release
 from ledgerlens.plans.book import Book
+from ledgerlens.session import new_run_folder
+from ledgerlens.sources.landing import current_book
+from ledgerlens.sources.schema import LANDED_SCHEMA, REDUNDANT_CUSTOMER_ID, STAGED_COLUMNS
 
 CUSTOMER, ACCOUNT = "customer_profile_customer_id", "account_activity_account_id"
 
@@ -41,3 +51,87 @@ def test_builds_are_released_together_or_not_at_all(spark, data_root, scratch):
         *((day, True, day) for day in days[:-1]), (days[-1], False, days[-2])}
     kept = release.released_models(spark, name)
     assert kept["account_snapshot"].inputFiles() == current["account_snapshot"].inputFiles()
+
+
+DAYS = [dt.date(2026, month, 1) for month in (1, 2, 3)]
+RULES = [
+    quality.Rule(1, "staged_accounts", "unique", ("customer_id",)),
+    quality.Rule(2, "staged_accounts", "columns_agree", ("customer_id", "account_customer_id")),
+    quality.Rule(3, "account_snapshot", "unique_combination", ("customer_id", "account_id")),
+    quality.Rule(4, "account_snapshot", "accepted_range", ("balance",), min_value=0.0),
+    quality.Rule(5, "dim_account", "relationships", ("account_id",), parent_model="account_metrics", parent_column="account_id"),
+    quality.Rule(6, "dim_customer", "accepted_values", ("region",), accepted_values=("North", "South", "O'Hara")),
+    quality.Rule(7, "kpi_balance_deciles", "not_null", ("avg_balance",)),
+]
+
+
+@pytest.fixture(scope="module")
+def growing_book(spark):
+    """Made-up extracts of three dates: pairs sent again with other figures, second accounts, lines without a customer."""
+    lines = []
+    for k, day in enumerate(DAYS):
+        sent = [staged_row(cid, risk if cid % 4 or k < 2 else "High", region if k < 2 else "East", kind,
+                           None if balance is None else balance + 700 * k, *rest)
+                for cid, risk, region, kind, balance, *rest in EDGE_ROWS if (cid + k) % 3 or k == 1 and cid < 9]
+        sent += [staged_row(*EDGE_ROWS[k + 1], account_id=900 + k)]
+        if k == 1:
+            sent += [staged_row(None, *EDGE_ROWS[4][1:], account_id=950)] * 2
+        for number, row in enumerate(sent):
+            values = {raw: value for (_, raw, _), value in zip(STAGED_COLUMNS, row)} | {
+                REDUNDANT_CUSTOMER_ID: row[1] if number or k < 2 else 0, "source_file": f"{day}.csv", "line_no": number}
+            lines += [tuple(values[f.name] for f in LANDED_SCHEMA.fields)] * (1 + number % 2)
+    extracts = [(f"{day}.csv", day) for day in DAYS]
+    return (spark.createDataFrame(lines, LANDED_SCHEMA).repartition(3),
+            spark.createDataFrame(extracts, "source_file string, as_of_date date"))
+
+
+def test_models_of_each_date_equal_those_of_its_book(spark, growing_book):
+    records, extracts = growing_book
+    built = release.write_models(model_history.staged_history(records, extracts, DAYS[0]), DAYS, new_run_folder(spark, "test"))
+    found = model_history.checks_by_date(built, RULES, DAYS).collect()
+    seen = set()
+    for day in DAYS:
+        files = extracts.where(F.col("as_of_date") <= F.lit(day))
+        book = current_book(records.join(files.select("source_file"), "source_file", "left_semi"), files).cache()
+        staged = m.stage_accounts(book)
+        customers, accounts, fact = m.dim_customer(staged), m.dim_account(staged), m.account_snapshot(staged)
+        metrics = m.account_metrics(m.account_spine(fact, customers, accounts))
+        want = {"staged_accounts": staged, "dim_customer": customers, "dim_account": accounts, "account_snapshot": fact,
+                "account_metrics": metrics, "kpi_portfolio_by_risk": m.portfolio_by_risk(fact, customers),
+                "kpi_balance_deciles": m.balance_deciles(fact), "kpi_wealth_concentration": m.wealth_concentration(fact),
+                "kpi_leverage_by_risk": m.leverage_by_risk(metrics)}
+        assert list(built) == list(want)
+        for name, model in want.items():
+            got = model_history.model_at(built[name], day)
+            assert got.dtypes == model.dtypes, name
+            assert diff(got.collect(), model.collect()) == "", (name, day)
+            assert [r.found for r in found if (r.as_of_date, r.model, r.rule_id) == (day, name, None)] == [model.count()]
+        compared = book.select(*[F.col(raw).alias(name) for name, raw, _ in STAGED_COLUMNS],
+                               F.col(REDUNDANT_CUSTOMER_ID).alias("account_customer_id"))
+        report = quality.quality_report(spark, {**want, "staged_accounts": compared}, RULES).where("not passed").collect()
+        failing = {r.rule_id for r in report}
+        assert failing == {r.rule_id for r in found if r.as_of_date == day and r.rule_id is not None}
+        seen.add(frozenset(failing))
+    assert len(seen) > 1 and set(range(1, 8)) == set().union(*seen)
+
+
+def test_tiles_do_not_depend_on_buckets(spark, growing_book):
+    staged = model_history.staged_history(*growing_book, DAYS[0])
+    order = [SortKey("balance"), SortKey("account_id"), SortKey("risk_tolerance")]
+    tiles = lambda size: model_history.tiles_by_date(
+        staged.where("account_id < 950"), DAYS, order, 4, "risk_tolerance", F.col("balance"), size).collect()
+    whole = tiles(10 ** 6)
+    assert {r.tile for r in whole} == {1, 2, 3, 4} and diff(tiles(3), whole) == ""
+
+
+def test_rows_that_stay_are_written_once_for_all_dates(spark, growing_book, scratch):
+    records, extracts = growing_book
+    rules = spark.createDataFrame([(1, "staged_accounts", "not_null", ["account_id"], None, None, None, None, None)], (
+        "rule_id long, model string, check_kind string, columns array<string>, accepted_values array<string>, "
+        "min_value double, max_value double, parent_model string, parent_column string"))
+    name, root = f"release_{uuid.uuid4().hex}", os.path.join(scratch, f"builds-{uuid.uuid4().hex}")
+    log = release.release_history(records, extracts, rules, name, root).collect()
+    assert len(log) == 27 and all(r.released for r in log)
+    folders = {r.folder for r in release.build_log(spark, root).where("model = 'staged_accounts'").collect()}
+    written = sum(spark.read.parquet(folder).count() for folder in folders)
+    assert written == records.select("source_file", "line_no").distinct().count()

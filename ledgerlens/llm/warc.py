@@ -143,13 +143,14 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int] | str:
         return "no content length"
     begin = head_end + 4
     stop = begin + int(fields["content-length"])
-    if data[stop:stop + 4] != END:
+    # Data may be cut off inside the line ends behind a whole record.
+    if len(data) < stop or data[stop:stop + 4] != END[:len(data) - stop]:
         return "record does not end where its length says"
     block = data[begin:stop]
     claimed = fields.get("warc-block-digest", "")
     if claimed.startswith("sha1:") and claimed[5:] != base64.b32encode(hashlib.sha1(block).digest()).decode():
         return "block digest differs"
-    return fields | {"block": block}, stop + 4
+    return fields | {"block": block}, min(stop + 4, len(data))
 
 
 def describe(fields: dict) -> dict:
